@@ -1,0 +1,68 @@
+"""SAS data files read inside Spark tasks.
+
+Files are listed by Spark, then each task decodes its own files with pandas in
+chunks, so no file ever passes through the driver and one large file never has to
+fit in memory at once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def scan_sas(spark: SparkSession, root: str, schema: StructType, glob: str = "*.sas7bdat",
+             file_column: str | None = "source_file", chunk_rows: int = 100_000,
+             sas_format: str | None = None) -> DataFrame:
+    """Read every SAS file under ``root`` into ``schema``; missing columns become null.
+
+    Only the schema's columns are decoded and kept (the reader cannot push projection
+    down, so callers pass just the columns they need).
+    """
+    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(root).select("path"))
+    paths = paths.repartition("path")  # one file per task at most, spread over tasks
+    names = [f.name for f in schema.fields if f.name != file_column]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                local = path[len("file:"):] if path.startswith("file:") else path
+                reader = pd.read_sas(local, format=sas_format, chunksize=chunk_rows, encoding="utf-8")
+                with reader:
+                    for chunk in reader:
+                        out = pd.DataFrame({n: chunk[n] if n in chunk.columns else None for n in names})
+                        if file_column:
+                            out[file_column] = path.rsplit("/", 1)[-1]
+                        yield out
+
+    return paths.mapInPandas(decode, schema)
+
+
+def align_columns(frames: Sequence[DataFrame], columns: Sequence[str]) -> tuple[DataFrame, list[dict]]:
+    """Project each frame onto ``columns`` and union them by name.
+
+    Returns the union and one report row per frame listing its surplus and missing
+    columns. A frame missing a required column raises before anything is read.
+    """
+    report = []
+    for i, df in enumerate(frames):
+        have = set(df.columns)
+        missing = [c for c in columns if c not in have]
+        surplus = [c for c in df.columns if c not in set(columns)]
+        report.append({"input": i, "missing": missing, "surplus": surplus})
+        if missing:
+            raise ValueError(f"input {i} lacks required columns {missing}")
+    union = frames[0].select(*columns)
+    for df in frames[1:]:
+        union = union.unionByName(df.select(*columns))
+    return union, report
+
+
+def with_file_name(df: DataFrame, name: str = "source_file") -> DataFrame:
+    """Add the name of the file each row came from."""
+    return df.withColumn(name, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
