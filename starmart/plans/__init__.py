@@ -1 +1,20 @@
-"""The jobs: music star and reports, session query tables, travel model and reports."""
+"""The jobs: music star and reports, session query tables, travel model and reports.
+
+``sql/NAME.sql`` holds, for many jobs, a plain SQL statement of the same result over
+the raw input tables (DuckDB dialect). Tests run both and compare them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a reference SQL statement."""
+    folder = resources.files(__name__).joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL statement of job ``name``."""
+    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
