@@ -157,6 +157,11 @@ def dim_users_distinct(log: DataFrame) -> DataFrame:
 def dim_time_millis(log: DataFrame, weekday: str = "monday0") -> DataFrame:
     """One calendar row per distinct play timestamp in epoch milliseconds."""
     ts = plays(log).where(F.col("ts").isNotNull()).select(F.col("ts").alias("start_time")).distinct()
+    return time_of_millis(ts, weekday)
+
+
+def time_of_millis(ts: DataFrame, weekday: str = "monday0") -> DataFrame:
+    """Calendar parts of distinct epoch-millisecond ``start_time`` values."""
     parts = calendar_parts(epoch_ms_to_timestamp("start_time"), weekday)
     return ts.select("start_time", *[v.alias(k) for k, v in parts.items()])
 
@@ -239,8 +244,13 @@ ALL_PAGES_ORDER = ["start_time", "session_id", "user_id", "song_id", "artist_id"
 
 def songplays_all_pages(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Warehouse fact: distinct events of any page with user and time, whole-second match, ids 0..N-1."""
-    events = stage_log(log).where(F.col("ts").isNotNull() & F.col("userId").isNotNull())
-    cat = stage_catalog(catalog)
+    return songplays_all_pages_of_staged(stage_log(log), stage_catalog(catalog))
+
+
+def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFrame:
+    """:func:`songplays_all_pages` over staged events and staged catalogue records."""
+    events = events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull())
+    cat = cat.select("title", "artist_name", "duration", "song_id", "artist_id")
     cond = ((events.song == cat.title) & (events.artist == cat.artist_name)
             & (whole_seconds(events.length) == whole_seconds(cat.duration)))
     joined = events.join(cat, cond, "left")
@@ -251,6 +261,11 @@ def songplays_all_pages(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return numbered.select(*FACT_COLUMNS)
 
 
+def artists_of_staged(cat: DataFrame) -> DataFrame:
+    """Artist attribute rows of staged catalogue records with an artist id."""
+    return _artist_columns(cat.where(F.col("artist_id").isNotNull()))
+
+
 def songplays_partitioned_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lake fact rows before ids: plays left-joined to every raw catalogue record on exact doubles."""
     p = log.where(F.col("page") == PLAY_PAGE).select(
@@ -274,16 +289,34 @@ def songplays_partitioned(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def songplays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly fact: second-resolution start time, whole-second match, MD5 key of session and time."""
-    p = accepted_plays(log).withColumn("start_time", epoch_ms_to_second("ts"))
-    cat = stage_catalog(catalog)
+    return hashed_fact(stage_log(log), stage_catalog(catalog))
+
+
+def hashed_fact(events: DataFrame, catalog_typed: DataFrame) -> DataFrame:
+    """:func:`songplays_hashed` over already staged events and catalogue records."""
+    p = (events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull() & F.col("userId").isNotNull())
+         .withColumn("start_time", epoch_ms_to_second("ts")))
+    cat = catalog_typed.select("title", "artist_name", "duration", "song_id", "artist_id")
     cond = ((p.song == cat.title) & (p.artist == cat.artist_name)
             & (whole_seconds(p.length) == whole_seconds(cat.duration)))
-    joined = p.join(cat.select("title", "artist_name", "duration", "song_id", "artist_id"), cond, "left")
+    joined = p.join(cat, cond, "left")
     return joined.select(md5_key(F.col("sessionId"), F.col("start_time")).alias("songplay_id"), "start_time",
                          F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
                          F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
 
 
+def users_distinct_of_events(events: DataFrame) -> DataFrame:
+    """:func:`dim_users_distinct` over already staged events."""
+    p = events.where((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull())
+    return p.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+                    F.col("lastName").alias("last_name"), "gender", "level").distinct()
+
+
+def time_of_fact_seconds(fact: DataFrame) -> DataFrame:
+    """Time rows for the distinct non-null start times of a second-resolution fact."""
+    return time_of_seconds(fact.where(F.col("start_time").isNotNull()).select("start_time").distinct())
+
+
 # --------------------------------------------------------------------------- checks on the catalogue and log
 
 def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:

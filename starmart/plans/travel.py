@@ -346,3 +346,25 @@ def run_travel_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     port_temp = _port_temp(spark, root)
     entries = tourist_entries(clean, read_table(spark, root, "port_codes"), port_temp)
     return travel_quality_checks(port_temp, entries, travelers(clean))
+
+
+def travel_model_build(spark: SparkSession, arrivals: DataFrame, temps: DataFrame, ports: DataFrame,
+                       out: str) -> DataFrame:
+    """Write port_temperature (by month), tourist_entries and travelers (by birth year),
+    then run the key checks on the tables as written and return every result."""
+    from starmart.sources.files import write_parquet
+    clean = clean_arrivals(arrivals_aligned([arrivals]))
+    write_parquet(port_temperature(clean_temperatures(temps)), f"{out}/port_temperature", ["month_of_year"])
+    port_temp = spark.read.schema(
+        "city_temp_id bigint, city string, avg_temperature double, avg_temperature_uncertainty double, "
+        "latitude string, longitude string, month_of_year string").parquet(f"{out}/port_temperature")
+    write_parquet(tourist_entries(clean, ports, port_temp), f"{out}/tourist_entries")
+    write_parquet(travelers(clean), f"{out}/travelers", ["year_of_birth"])
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("tourist_entries", "travelers")}
+    return travel_quality_checks(port_temp, written["tourist_entries"], written["travelers"])
+
+
+def run_travel_model_build(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.session import work_path
+    return travel_model_build(spark, read_table(spark, root, "arrivals"), read_table(spark, root, "city_temperatures"),
+                              read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
