@@ -220,7 +220,8 @@ def hourly_star_refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     report = expectation_report(spark, fact, written["users"], written["songs"], written["artists"],
                                 written["time"])
     report.write.mode("overwrite").parquet(f"{out}/quality_report")
-    raise_on_failure(spark.read.parquet(f"{out}/quality_report"), f"refresh of {run_date}")
+    report = spark.read.parquet(f"{out}/quality_report")
+    raise_on_failure(report, f"refresh of {run_date}")
     return fact, report
 
 

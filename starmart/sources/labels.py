@@ -52,6 +52,6 @@ def code_label_lookup(lines: DataFrame, line_no: str = "line_no", line: str = "l
 
 def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
     """A dictionary text file as numbered lines ``(line_no, line)``, read as one whole text."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = whole.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
     return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), "line")
