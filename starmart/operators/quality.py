@@ -46,22 +46,36 @@ def count_nulls(df: DataFrame, column: str) -> DataFrame:
 
 
 def key_checks(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Null key, unique key and non-empty checks for one table, in a single aggregate."""
-    k = [F.col(c) for c in key]
+    """Null-key, unique-key and non-empty checks for one table, from a single aggregate.
+
+    ``null_key``: rows with a null key part (passes at 0). ``unique_key``: rows minus
+    distinct non-null keys minus null-key rows (passes at 0). ``not_empty``: rows
+    (passes above 0).
+    """
     any_null = F.lit(False)
-    for c in k:
-        any_null = any_null | c.isNull()
+    for c in key:
+        any_null = any_null | F.col(c).isNull()
+    whole = F.struct(*[F.col(c) for c in key])
     stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys"),
-                   F.count_distinct(F.struct(*k)).alias("distinct_keys"))
-    return stats.select(F.explode(F.array(
-        F.struct(F.lit("key_not_null").alias("check"), F.lit(0).cast("long").alias("expected"),
-                 F.col("null_keys").alias("actual")),
-        F.struct(F.lit("key_unique").alias("check"), F.col("rows").alias("expected"),
-                 F.col("distinct_keys").alias("actual")),
-        F.struct(F.lit("not_empty").alias("check"), F.lit(1).cast("long").alias("expected"),
-                 F.least(F.col("rows"), F.lit(1)).cast("long").alias("actual")),
-    )).alias("c")).select(F.lit(table).alias("table_name"), "c.*") \
-        .withColumn("passed", F.col("actual") == F.col("expected"))
+                   F.count_distinct(F.when(~any_null, whole)).alias("distinct_keys"))
+    duplicates = F.col("rows") - F.col("distinct_keys") - F.col("null_keys")
+    checks = F.array(
+        F.struct(F.lit("null_key").alias("check"), F.col("null_keys").alias("value"),
+                 (F.col("null_keys") == 0).alias("passed")),
+        F.struct(F.lit("unique_key").alias("check"), duplicates.alias("value"), (duplicates == 0).alias("passed")),
+        F.struct(F.lit("not_empty").alias("check"), F.col("rows").alias("value"), (F.col("rows") > 0).alias("passed")),
+    )
+    return stats.select(F.lit(table).alias("table_name"), F.explode(checks).alias("c")) \
+        .select("table_name", "c.check", F.col("c.value").cast("long").alias("value"), "c.passed")
+
+
+def raise_on_failed_checks(report: DataFrame, label: str = "key checks") -> DataFrame:
+    """Raise :class:`QualityCheckError` listing every failed key check of a report."""
+    failed = report.where(~F.col("passed")).collect()  # a report holds a few rows per table
+    if failed:
+        detail = ", ".join(f"{r['table_name']}.{r['check']} = {r['value']}" for r in failed)
+        raise QualityCheckError(f"{label} failed: {detail}")
+    return report
 
 
 def _unpivot_one_row(stats: DataFrame, names: Sequence[str], value: str, extra: Sequence[str] = ()) -> DataFrame:

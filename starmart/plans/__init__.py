@@ -1,20 +1,37 @@
 """The jobs: music star and reports, session query tables, travel model and reports.
 
 ``sql/NAME.sql`` holds, for many jobs, a plain SQL statement of the same result over
-the raw input tables (DuckDB dialect). Tests run both and compare them.
+the raw input tables (DuckDB dialect). Jobs that write tables and return one of them
+share the statement of the table they return. Tests run both and compare them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Jobs whose returned rows are, by definition, another job's result.
+SAME_RESULT = {
+    "row_star_load": "songplays_lookup",
+    "songplay_ids_append": "songplays_lookup",
+    "warehouse_star_load": "songplays_all_pages",
+    "colocated_star_layout": "songplays_all_pages",
+    "travel_model_build": "tourist_entries",
+    "users_upsert_level": "dim_users_latest",
+    "star_export_database": "dim_users_latest",
+    "dimension_mode_load": "dim_users_distinct",
+    "session_query_tables_load": "song_history_table",
+    "query_tables_stream_refresh": "song_history_table",
+}
+
 
 def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference SQL statement."""
+    """Names of the jobs that have a reference SQL statement, shared ones included."""
     folder = resources.files(__name__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    own = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
+    return sorted(set(own) | set(SAME_RESULT))
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL statement of job ``name``."""
+    name = SAME_RESULT.get(name, name)
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()

@@ -199,27 +199,29 @@ def run_star_export_database(spark: SparkSession, root: str, url: str | None = N
 # --------------------------------------------------------------------------- warehouse star
 
 def warehouse_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, database: str,
-                        location: str) -> DataFrame:
-    """Stage both sources into typed tables, then fill the star with set-based inserts.
+                        location: str, buckets: int = 16) -> DataFrame:
+    """Stage both sources into typed tables, then fill the warehouse star with set-based loads.
 
-    Staging is replaced on every run; each star table is filled with one
-    ``INSERT ... SELECT`` style write from the staged tables. Returns the fact.
+    Staging is replaced on every run. The fact, songs and artists are bucketed on
+    artist_id and sorted (fact by start_time), so joins on artist read matching
+    buckets without a shuffle; time has one row per second of any staged event.
+    Returns the fact read back from its table.
     """
     create_database(spark, database, location)
-    music.stage_log(log).write.mode("overwrite").format("parquet").saveAsTable(f"{database}.staging_events")
-    music.stage_catalog(catalog).write.mode("overwrite").format("parquet").saveAsTable(f"{database}.staging_songs")
+    save_table(music.stage_log(log), f"{database}.staging_events")
+    save_table(music.stage_catalog(catalog), f"{database}.staging_songs")
     events = spark.table(f"{database}.staging_events")
     songs = spark.table(f"{database}.staging_songs")
-    for name, spec in ROW_TABLES.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} ({spec.ddl}) USING parquet")
-    music.songplays_all_pages_of_staged(events, songs).write.insertInto(f"{database}.songplays")
-    music.users_distinct_of_events(events).write.insertInto(f"{database}.users")
-    songs.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration") \
-        .distinct().write.insertInto(f"{database}.songs")
-    music.artists_of_staged(songs).distinct().write.insertInto(f"{database}.artists")
-    music.time_of_millis(events.where((F.col("page") == music.PLAY_PAGE) & F.col("ts").isNotNull())
-                         .select(F.col("ts").alias("start_time")).distinct()).write.insertInto(f"{database}.time")
+    save_bucketed(music.songplays_all_pages_of_staged(events, songs), f"{database}.songplays", buckets,
+                  "artist_id", ["start_time"])
+    save_bucketed(songs.where(F.col("song_id").isNotNull())
+                  .select("song_id", "title", "artist_id", "year", "duration").distinct(),
+                  f"{database}.songs", buckets, "artist_id", ["song_id"])
+    save_bucketed(music.artists_of_staged(songs).distinct(), f"{database}.artists", buckets, "artist_id",
+                  ["artist_id"])
+    save_table(music.users_distinct_of_events(events), f"{database}.users")
+    seconds = events.where(F.col("ts").isNotNull()).select(music.epoch_ms_to_second("ts").alias("start_time"))
+    save_table(music.time_of_seconds(seconds.distinct()), f"{database}.time")
     return spark.table(f"{database}.songplays")
 
 
@@ -231,13 +233,12 @@ def run_warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_unique_row_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct ids and null ids of the lake fact as written; unique when all agree."""
+    """Rows, distinct ids and null ids of the lake fact as written (unique: the first two agree, no nulls)."""
     from starmart.plans.star_jobs import lake_star_build
     log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
     fact = lake_star_build(spark, log, catalog, work_path(spark, "lake_star"))["songplays"]
-    stats = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("songplay_id").alias("distinct_ids"),
-                     F.count_if(F.col("songplay_id").isNull()).alias("null_ids"))
-    return stats.withColumn("unique", (F.col("rows") == F.col("distinct_ids")) & (F.col("null_ids") == 0))
+    return fact.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("songplay_id").alias("distinct_ids"),
+                    F.count_if(F.col("songplay_id").isNull()).alias("null_ids"))
 
 
 def run_users_upsert_level(spark: SparkSession, root: str) -> DataFrame:

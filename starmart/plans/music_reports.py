@@ -8,10 +8,11 @@ estimate, in which case mergeable HLL sketches are built per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import epoch_ms_to_timestamp, weekday_number
+from starmart.operators.keys import sort_key
 from starmart.plans import music
 from starmart.sources.tables import read_table
 
@@ -26,9 +27,9 @@ def top_users_by_level(fact: DataFrame, level: str = "paid", k: int = 5) -> Data
 
 def user_agent_platforms(fact: DataFrame, width: int = 30, k: int = 10) -> DataFrame:
     """The k most frequent ``width``-character user-agent prefixes with their play counts."""
-    prefix = F.left(F.col("user_agent"), F.lit(width)).alias("platform")
-    counts = fact.groupBy(prefix).agg(F.count(F.lit(1)).alias("plays"))
-    return counts.orderBy(F.col("plays").desc(), F.col("platform").asc_nulls_last()).limit(k)
+    prefix = F.left(F.col("user_agent"), F.lit(width)).alias("prefix")
+    counts = fact.where(F.col("user_agent").isNotNull()).groupBy(prefix).agg(F.count(F.lit(1)).alias("plays"))
+    return counts.orderBy(F.col("plays").desc(), F.col("prefix").asc()).limit(k)
 
 
 def top_songs_by_plays(fact: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
@@ -111,30 +112,57 @@ def session_length_quantiles_approx(log: DataFrame, probabilities=(0.5, 0.9, 0.9
         F.col("x.p").alias("p"), F.col("x.v").cast("double").alias("plays_estimate"), "sessions")
 
 
-def user_level_changes(log: DataFrame) -> DataFrame:
-    """Users whose level changed between consecutive plays: change count and directions.
-
-    Consecutive plays are compared per user with ``lag`` over (ts, sessionId,
-    itemInSession); the window partitions by user, so no single task sees more than
-    one user's plays.
-    """
-    from pyspark.sql import Window
-    p = music.plays(log).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("userId").orderBy("ts", "sessionId", "itemInSession")
-    steps = p.select("userId", "level", F.lag("level").over(w).alias("prev"))
-    changed = steps.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("level")))
-    return changed.groupBy(F.col("userId").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count_if((F.col("prev") == "free") & (F.col("level") == "paid")).alias("upgrades"),
-        F.count_if((F.col("prev") == "paid") & (F.col("level") == "free")).alias("downgrades"))
+CHANGE_ORDER = ["ts", "sessionId", "itemInSession", "level"]
 
 
-def unmatched_songs_top(fact_rows: DataFrame, k: int = 10) -> DataFrame:
-    """The k most played (song, artist) pairs that found no catalogue entry."""
-    misses = fact_rows.where(F.col("song_id").isNull())
-    counts = misses.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"),
-                                                  F.count_distinct("userId").alias("listeners"))
-    return counts.orderBy(F.col("plays").desc(), F.col("song").asc(), F.col("artist").asc()).limit(k)
+def user_level_changes(log: DataFrame) -> DataFrame:
+    """Users whose level changed between consecutive plays: count, first and last level, first change.
+
+    Plays are ordered per user by (ts, sessionId, itemInSession, level), nulls last.
+    The plays are range-partitioned on (user, order) and checkpointed, so even a user
+    holding a large share of all plays is spread over many tasks. Consecutive plays
+    are compared within each (partition, user) run with ``lag``; each run's first
+    play is compared with the last play of the user's previous run through a small
+    table of one row per (partition, user).
+    """
+    p = log.where((F.col("page") == music.PLAY_PAGE) & F.col("ts").isNotNull()
+                  & F.col("userId").isNotNull() & (F.col("userId") != ""))
+    p = p.select("userId", "ts", "sessionId", "itemInSession", "level")
+    order = sort_key(["userId", *CHANGE_ORDER])
+    ranged = (p.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
+    within = Window.partitionBy("__part", "userId").orderBy(*sort_key(CHANGE_ORDER))
+    steps = ranged.select("userId", "ts", "sessionId", "itemInSession", "level",
+                          F.lag("level").over(within).alias("prev"))
+    inner = steps.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("level"))) \
+        .select("userId", "ts", "sessionId", "itemInSession")
+
+    key = [F.col(c).isNull() for c in CHANGE_ORDER]
+    packed = F.struct(key[0].alias("n0"), F.col("ts"), key[1].alias("n1"), F.col("sessionId"),
+                      key[2].alias("n2"), F.col("itemInSession"), key[3].alias("n3"), F.col("level"))
+    runs = ranged.groupBy("__part", "userId").agg(F.min(packed).alias("first"), F.max(packed).alias("last"))
+    across = Window.partitionBy("userId").orderBy("__part")  # at most one row per partition per user
+    runs = runs.select("userId", "first", "last", F.lag("last.level").over(across).alias("prev_run_level"))
+    boundary = runs.where(F.col("prev_run_level").isNotNull() & (F.col("prev_run_level") != F.col("first.level"))) \
+        .select("userId", "first.ts", "first.sessionId", "first.itemInSession")
+
+    changes = inner.unionByName(boundary)
+    change_key = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("sessionId").isNull(), F.col("sessionId"),
+                          F.col("itemInSession").isNull(), F.col("itemInSession"))
+    counted = changes.groupBy("userId").agg(F.count(F.lit(1)).alias("changes"),
+                                            F.min(change_key).alias("first_change"))
+    ends = runs.groupBy("userId").agg(F.min("first").alias("f"), F.max("last").alias("l"))
+    return counted.join(ends, "userId").select(
+        "userId", "changes", F.col("f.level").alias("first_level"), F.col("l.level").alias("last_level"),
+        F.col("first_change.ts").alias("first_change_ts"))
+
+
+def unmatched_songs_top(matched: DataFrame, k: int = 20) -> DataFrame:
+    """The k most played (artist, song) pairs of fact plays that found no catalogue entry."""
+    misses = matched.where(F.col("song_id").isNull())
+    counts = misses.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    return counts.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(),
+                          F.col("song").asc_nulls_last()).limit(k)
 
 
 # --------------------------------------------------------------------------- job entry points
@@ -194,3 +222,4 @@ def run_user_level_changes(spark: SparkSession, root: str) -> DataFrame:
 def run_unmatched_songs_top(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
     return unmatched_songs_top(music.songplays_matched(log, catalog))
+

@@ -1,10 +1,10 @@
-WITH a AS (SELECT userId, sessionId, itemInSession, artist, song, "user" FROM (
+WITH a AS (SELECT userId, sessionId, itemInSession, "user", artist, song FROM (
     SELECT *, row_number() OVER (PARTITION BY userId, sessionId, itemInSession
         ORDER BY source_file DESC NULLS LAST, ts_num DESC NULLS LAST, artist DESC NULLS LAST, song DESC NULLS LAST,
-                 "user" DESC NULLS LAST) AS rn
+                 length DESC NULLS LAST) AS rn
     FROM (SELECT CASE WHEN regexp_full_match(sessionId, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(sessionId) AS BIGINT) END AS sessionId,
            CASE WHEN regexp_full_match(itemInSession, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(itemInSession) AS INTEGER) END AS itemInSession,
-           CASE WHEN regexp_full_match(userId, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(userId) AS INTEGER) END AS userId,
+           CASE WHEN regexp_full_match(userId, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(userId) AS BIGINT) END AS userId,
            NULLIF(artist, '') AS artist, NULLIF(song, '') AS song, NULLIF(length, '') AS length,
            coalesce(NULLIF(firstName, ''), '') || ' ' || coalesce(NULLIF(lastName, ''), '') AS "user",
            source_file,

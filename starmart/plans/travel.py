@@ -342,29 +342,64 @@ def run_code_label_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_travel_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
-    port_temp = _port_temp(spark, root)
-    entries = tourist_entries(clean, read_table(spark, root, "port_codes"), port_temp)
-    return travel_quality_checks(port_temp, entries, travelers(clean))
+    """Write the travel tables, then report the nine checks on the tables as written."""
+    from starmart.session import work_path
+    tables = write_travel_model(spark, _monthly_frames(spark, root), read_table(spark, root, "city_temperatures"),
+                                read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
+    return travel_quality_checks(tables["port_temperature"], tables["tourist_entries"], tables["travelers"])
+
 
+def write_travel_model(spark: SparkSession, arrivals: Sequence[DataFrame], temps: DataFrame, ports: DataFrame,
+                       out: str) -> dict[str, DataFrame]:
+    """Write port_temperature (by month), tourist_entries and travelers (by birth year), overwriting.
 
-def travel_model_build(spark: SparkSession, arrivals: DataFrame, temps: DataFrame, ports: DataFrame,
-                       out: str) -> DataFrame:
-    """Write port_temperature (by month), tourist_entries and travelers (by birth year),
-    then run the key checks on the tables as written and return every result."""
+    ``arrivals`` are the monthly frames; one lacking a required column fails the build
+    before anything is written. Returns the three tables read back.
+    """
     from starmart.sources.files import write_parquet
-    clean = clean_arrivals(arrivals_aligned([arrivals]))
+    clean = clean_arrivals(arrivals_aligned(arrivals))
     write_parquet(port_temperature(clean_temperatures(temps)), f"{out}/port_temperature", ["month_of_year"])
-    port_temp = spark.read.schema(
-        "city_temp_id bigint, city string, avg_temperature double, avg_temperature_uncertainty double, "
-        "latitude string, longitude string, month_of_year string").parquet(f"{out}/port_temperature")
+    port_temp = spark.read.schema(PORT_TEMPERATURE_DDL).parquet(f"{out}/port_temperature")
     write_parquet(tourist_entries(clean, ports, port_temp), f"{out}/tourist_entries")
     write_parquet(travelers(clean), f"{out}/travelers", ["year_of_birth"])
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("tourist_entries", "travelers")}
-    return travel_quality_checks(port_temp, written["tourist_entries"], written["travelers"])
+    return {
+        "port_temperature": port_temp,
+        "tourist_entries": spark.read.parquet(f"{out}/tourist_entries"),
+        "travelers": spark.read.schema(TRAVELERS_DDL).parquet(f"{out}/travelers"),
+    }
+
+
+PORT_TEMPERATURE_DDL = ("city_temp_id bigint, city string, avg_temperature double, avg_temperature_uncertainty double, "
+                        "latitude string, longitude string, month_of_year string")
+TRAVELERS_DDL = ("admission_id bigint, citizen_of int, resident_of int, gender string, visa_type string, "
+                 "year_of_birth int")
+
+
+def travel_model_build(spark: SparkSession, arrivals: Sequence[DataFrame], temps: DataFrame, ports: DataFrame,
+                       out: str, fail_on_check: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write the three travel tables, then run the nine key checks on them as written.
+
+    The check report is written next to the tables before any failure is raised (only
+    with ``fail_on_check``; otherwise failures are left in the report as warnings).
+    Returns the written tourist entries and the report.
+    """
+    from starmart.operators.quality import raise_on_failed_checks
+    tables = write_travel_model(spark, arrivals, temps, ports, out)
+    report = travel_quality_checks(tables["port_temperature"], tables["tourist_entries"], tables["travelers"])
+    report.write.mode("overwrite").parquet(f"{out}/quality_report")
+    report = spark.read.parquet(f"{out}/quality_report")
+    if fail_on_check:
+        raise_on_failed_checks(report, "travel model checks")
+    return tables["tourist_entries"], report
+
+
+def _monthly_frames(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The arrival records as one table; the union step takes any number of monthly frames."""
+    return [read_table(spark, root, "arrivals")]
 
 
 def run_travel_model_build(spark: SparkSession, root: str) -> DataFrame:
     from starmart.session import work_path
-    return travel_model_build(spark, read_table(spark, root, "arrivals"), read_table(spark, root, "city_temperatures"),
-                              read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
+    entries, _ = travel_model_build(spark, _monthly_frames(spark, root), read_table(spark, root, "city_temperatures"),
+                                    read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
+    return entries

@@ -142,10 +142,10 @@ def test_key_checks_fail_on_planted_rows(spark):
     good = spark.createDataFrame([(1,), (2,)], "k int")
     bad = spark.createDataFrame([(1,), (1,), (None,)], "k int")
     assert all(r.passed for r in key_checks(good, "good", ["k"]).collect())
-    failed = {r.check for r in key_checks(bad, "bad", ["k"]).collect() if not r.passed}
-    assert failed == {"key_not_null", "key_unique"}
+    failed = {r.check: r.value for r in key_checks(bad, "bad", ["k"]).collect() if not r.passed}
+    assert failed == {"null_key": 1, "unique_key": 1}
     empty = key_checks(good.limit(0), "empty", ["k"]).collect()
-    assert [r.check for r in empty if not r.passed] == ["not_empty"]
+    assert [(r.check, r.value) for r in empty if not r.passed] == [("not_empty", 0)]
 
 
 def test_expectations_report_every_failure_before_raising(spark):
