@@ -117,17 +117,20 @@ def append_songplays(spark: SparkSession, stored: VersionedTable, matched: DataF
 
 # --------------------------------------------------------------------------- lake star
 
-def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> dict[str, DataFrame]:
+def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str,
+                    songs_partition_by: tuple[str, ...] = LAKE_TABLES["songs"].partition_by) -> dict[str, DataFrame]:
     """Overwrite the five lake tables at ``out`` and return them read back with their specs.
 
     The catalogue is projected once and kept (memory, then disk) for its three uses.
+    Songs are partitioned by (year, artist_id) by default, one folder per artist and
+    year; pass ``songs_partition_by=("year",)`` where artists are too many for that.
     """
     cat = catalog.select("song_id", "num_songs", "artist_id", "artist_latitude", "artist_longitude",
                          "artist_location", "artist_name", "title", "duration", "year", "source_file")
     cat = cat.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         songs = music.dim_songs_distinct(cat)
-        write_parquet(songs, f"{out}/songs", LAKE_TABLES["songs"].partition_by)
+        write_parquet(songs, f"{out}/songs", songs_partition_by)
         write_parquet(music.dim_artists_distinct(cat), f"{out}/artists")
         write_parquet(music.dim_users_distinct(log), f"{out}/users")
         time_rows = music.dim_time_millis(log, weekday="sunday1")
@@ -136,7 +139,10 @@ def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
                       LAKE_TABLES["songplays"].partition_by)
     finally:
         cat.unpersist()
-    return {name: spark.read.schema(spec.schema).parquet(f"{out}/{name}") for name, spec in LAKE_TABLES.items()}
+    tables = {name: spark.read.schema(spec.schema).parquet(f"{out}/{name}") for name, spec in LAKE_TABLES.items()}
+    if tuple(songs_partition_by) != LAKE_TABLES["songs"].partition_by:
+        tables["songs"] = spark.read.parquet(f"{out}/songs")
+    return tables
 
 
 def output_validation_report(spark: SparkSession, out: str) -> DataFrame:

@@ -7,6 +7,7 @@ afterwards with ``try_cast``, so one bad value nulls a cell instead of failing a
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +78,39 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = False) -> Non
      .csv(path))
 
 
+# Smallest shuffle partition adaptive execution may coalesce to before a partitioned write.
+# Spark's default (1 MB) puts a small table's write into one task, which then creates every
+# partition folder alone; large tables are unaffected, their partitions being far bigger.
+WRITE_MIN_PARTITION_SIZE = "16k"
+
+
+@contextlib.contextmanager
+def _session_conf(spark: SparkSession, values: dict[str, str]):
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite") -> None:
-    """Write Parquet, optionally partitioned; rows are rebalanced on the partition columns
-    first so each output folder gets a few full files rather than one per task."""
+    """Write Parquet, optionally partitioned.
+
+    Partitioned output is rebalanced on the partition columns first: each folder gets
+    a few full files rather than one per task, and a partition value holding a large
+    share of the rows is split over several tasks by adaptive execution.
+    """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+        with _session_conf(df.sparkSession, {
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": WRITE_MIN_PARTITION_SIZE}):
+            df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
 
