@@ -1,0 +1,32 @@
+"""SAS files are decoded inside Spark tasks, one file per task, in chunks.
+
+The files are made up for the test (transport format, which pandas also reads);
+the second file carries an extra column and lacks one, as monthly files drift.
+"""
+
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from starmart.sources.sas import scan_sas
+from tests.xport_writer import write_xport
+
+SCHEMA = StructType([
+    StructField("cicid", DoubleType()), StructField("i94port", StringType()),
+    StructField("arrdate", DoubleType()), StructField("source_file", StringType()),
+])
+
+
+def test_scan_sas_reads_every_file_in_tasks(spark, scratch):
+    write_xport(f"{scratch}/i94_jan25_sub.xpt", "jan", [("cicid", "num"), ("i94port", ("char", 3)),
+                                                      ("arrdate", "num")],
+                [(1.0, "NYC", 20000.0), (2.0, "LAX", None), (3.0, "SFO", -1.5)])
+    write_xport(f"{scratch}/i94_jun25_sub.xpt", "jun", [("cicid", "num"), ("i94port", ("char", 3)),
+                                                      ("validres", "num")],
+                [(4.0, "BOS", 1.0), (5.5, "SEA", 2.0)])
+    df = scan_sas(spark, scratch, SCHEMA, glob="*.xpt", chunk_rows=2, sas_format="xport")
+    rows = sorted(df.collect(), key=lambda r: r.cicid)
+    assert [r.cicid for r in rows] == [1.0, 2.0, 3.0, 4.0, 5.5]
+    assert [r.i94port for r in rows] == ["NYC", "LAX", "SFO", "BOS", "SEA"]
+    # A SAS missing value arrives as null.
+    assert rows[0].arrdate == 20000.0 and rows[1].arrdate is None and rows[2].arrdate == -1.5
+    assert rows[3].arrdate is None  # the June file has no arrdate column
+    assert {r.source_file for r in rows} == {"i94_jan25_sub.xpt", "i94_jun25_sub.xpt"}

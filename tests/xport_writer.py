@@ -1,0 +1,70 @@
+"""Minimal SAS transport (XPORT v5) writer, so tests can make small made-up SAS files."""
+import math
+import struct
+
+
+def _rec(text: str) -> bytes:
+    b = text.encode("ascii")
+    assert len(b) <= 80
+    return b.ljust(80, b" ")
+
+
+def _ibm(x):
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return b"." + b"\x00" * 7
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(float(x))
+    e = 0
+    while x >= 1:
+        x /= 16.0
+        e += 1
+    while x < 1 / 16:
+        x *= 16.0
+        e -= 1
+    mant = int(round(x * (1 << 56)))
+    if mant >= (1 << 56):
+        mant >>= 4
+        e += 1
+    return bytes([sign | (e + 64)]) + mant.to_bytes(7, "big")
+
+
+def write_xport(path, name, columns, rows):
+    """columns: list of (name, 'num' | ('char', length)); rows: list of tuples."""
+    stamp = "01JAN25:00:00:00"
+    out = bytearray()
+    out += _rec("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000")
+    out += _rec("SAS     SAS     SASLIB  9.1     Linux".ljust(64) + stamp)
+    out += _rec(stamp)
+    out += _rec("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140")
+    out += _rec("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000")
+    out += _rec(("SAS     " + name.upper().ljust(8) + "SASDATA 9.1     Linux").ljust(64) + stamp)
+    out += _rec(stamp)
+    out += _rec(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}00000000000000000000")
+    names = bytearray()
+    pos = 0
+    widths = []
+    for i, (col, kind) in enumerate(columns):
+        if kind == "num":
+            ntype, length = 1, 8
+        else:
+            ntype, length = 2, kind[1]
+        widths.append((ntype, length))
+        names += struct.pack(">hhhh8s40s8shhh2s8shhi52s", ntype, 0, length, i + 1, col.encode().ljust(8),
+                             b"".ljust(40), b"".ljust(8), 0, 0, 0, b"\x00\x00", b"".ljust(8), 0, 0, pos, b"\x00" * 52)
+        pos += length
+    names += b" " * ((80 - len(names) % 80) % 80)
+    out += names
+    out += _rec("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000")
+    data = bytearray()
+    for row in rows:
+        for (ntype, length), value in zip(widths, row):
+            if ntype == 1:
+                data += _ibm(value)
+            else:
+                data += ("" if value is None else value).encode("latin-1")[:length].ljust(length, b" ")
+    data += b" " * ((80 - len(data) % 80) % 80)
+    out += data
+    with open(path, "wb") as f:
+        f.write(bytes(out))
