@@ -216,9 +216,16 @@ def accepted_plays(log: DataFrame) -> DataFrame:
 
 
 def songplays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Accepted plays with the single best catalogue match, not yet numbered."""
+    """Accepted plays with the single best catalogue match, not yet numbered.
+
+    The lookup (catalogue-sized, far smaller than the plays) is checkpointed first, so
+    the join reads both sides straight from their own shuffles. Adaptive execution can
+    then broadcast a small lookup after measuring it, or split the partition of a song
+    that holds a large share of all plays over several tasks; neither applies when the
+    lookup side is still the output of its aggregation.
+    """
     p = accepted_plays(log)
-    best = best_match_lookup(catalog)
+    best = best_match_lookup(catalog).checkpoint(eager=True)
     cond = (p.song == best.title) & (p.artist == best.name) & (p.length == best.duration)
     return p.join(best, cond, "left").select(*LOOKUP_ORDER, "location", "userAgent", "song_id", "artist_id")
 

@@ -11,10 +11,10 @@ from starmart.sources.tables import read_table
 from tests.conftest import data_dir
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -72,3 +72,36 @@ def test_keyed_reductions_aggregate_partially_before_the_shuffle(inputs):
 def test_no_single_partition_exchange(inputs):
     for name, df in _queries(inputs).items():
         assert "SinglePartition" not in plan_of(df), name
+
+
+SKEW_CONF = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_song_partition_is_split_across_tasks(spark):
+    """One song holds about a tenth of all plays; its join partition must be split.
+
+    Thresholds are lowered so the small table behaves like a large one, and the log
+    is spread over several map tasks, as any large input is.
+    """
+    root = data_dir("sf0.01")
+    log, cat = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        df = music.songplays_matched(log.repartition(8), cat)
+        rows = len(df.collect())  # runs this plan itself, so explain shows its final form
+        plan = plan_of(df, "simple")
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert rows == music.songplays_matched(log, cat).count()
