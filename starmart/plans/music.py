@@ -182,9 +182,13 @@ def time_of_seconds(secs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- lookups
 
 def song_artist_lookup(catalog: DataFrame) -> DataFrame:
-    """Songs joined to artists: (song_id, artist_id, title, name, duration) of the first-record dims."""
+    """Songs joined to artists: (song_id, artist_id, title, name, duration) of the first-record dims.
+
+    The artist names are checkpointed, so an artist with a large share of all songs
+    can have its join partition split like any skewed shuffle partition.
+    """
     songs = dim_songs_first(catalog)
-    artists = dim_artists_first(catalog).select("artist_id", "name")
+    artists = dim_artists_first(catalog).select("artist_id", "name").checkpoint(eager=True)
     return songs.join(artists, "artist_id").select("song_id", "artist_id", "title", "name", "duration")
 
 
