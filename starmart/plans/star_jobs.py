@@ -207,7 +207,11 @@ def hourly_star_refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     catalog_typed.write.mode("overwrite").parquet(f"{out}/staging_songs")
     catalog_typed = spark.read.parquet(f"{out}/staging_songs")
 
-    fact = music.hashed_fact(staged.drop("run_date"), catalog_typed)
+    events = staged.drop("run_date")
+    plays = events.where(F.col("page") == music.PLAY_PAGE)
+    rejected = plays.where(F.col("ts").isNull() | F.col("userId").isNull())
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_plays")  # kept for inspection, not dropped silently
+    fact = music.hashed_fact(events, catalog_typed)
     fact.write.mode("overwrite").parquet(f"{out}/songplays")
     fact = spark.read.schema(fact.schema).parquet(f"{out}/songplays")
 

@@ -8,6 +8,7 @@ grows with the data and is joined with the plan adaptive execution picks at run
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -390,6 +391,10 @@ def travel_model_build(spark: SparkSession, arrivals: Sequence[DataFrame], temps
     report = spark.read.parquet(f"{out}/quality_report")
     if fail_on_check:
         raise_on_failed_checks(report, "travel model checks")
+    else:
+        failed = [f"{r.table_name}.{r.check} = {r.value}" for r in report.where(~F.col("passed")).collect()]
+        if failed:
+            warnings.warn("travel model checks failed: " + ", ".join(failed), stacklevel=2)
     return tables["tourist_entries"], report
 
 
