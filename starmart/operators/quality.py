@@ -113,3 +113,30 @@ def constant_column(df: DataFrame, column: str, value) -> DataFrame:
     stats = df.agg(F.count(F.lit(1)).alias("rows"),
                    F.count_if(F.coalesce(F.col(column) == F.lit(value), F.lit(False))).alias("equal"))
     return stats.withColumn("constant", F.col("equal") == F.col("rows"))
+
+
+def not_null(column: str) -> tuple[str, Column]:
+    """Constraint: ``column`` has a value (reason ``null_<column>``)."""
+    return f"null_{column}", F.col(column).isNull()
+
+
+def max_length(column: str, length: int) -> tuple[str, Column]:
+    """Constraint: text of ``column`` is at most ``length`` characters (reason ``long_<column>``)."""
+    return f"long_{column}", F.length(column) > length
+
+
+def castable(column: str, type_name: str) -> tuple[str, Column]:
+    """Constraint: a present value of ``column`` converts to ``type_name`` (reason ``bad_<column>``)."""
+    return f"bad_{column}", F.col(column).isNotNull() & F.col(column).try_cast(type_name).isNull()
+
+
+def split_by_constraints(df: DataFrame, constraints: Sequence[tuple[str, Column]],
+                         reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
+    """Rows meeting every constraint, and the others with every broken one listed in order.
+
+    Each constraint is ``(reason, broken)``, ``broken`` being true for a row that breaks
+    it. Both sides come from one pass over ``df`` when written together.
+    """
+    marked = df.withColumn(reasons, F.concat_ws(",", *[F.when(F.coalesce(b, F.lit(False)), F.lit(n))
+                                                      for n, b in constraints]))
+    return (marked.where(F.col(reasons) == "").drop(reasons), marked.where(F.col(reasons) != ""))

@@ -30,6 +30,8 @@ from starmart.functions.columns import (
 )
 from starmart.operators.keys import dense_sequence, md5_key, sort_key, unique_key
 from starmart.operators.loads import pick_per_key
+from starmart.operators.quality import split_by_constraints
+from starmart.sources.files import scan_json_tree
 from starmart.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -353,13 +355,33 @@ def log_constraint_split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     raw = log.where(F.col("page") == PLAY_PAGE)
     base = raw.select(*_typed_log_columns(), F.col("userId").alias("user_text"))
-    checks = [("null_ts", F.col("ts").isNull()), ("null_user", F.col("userId").isNull()),
-              ("null_session", F.col("sessionId").isNull())]
-    marked = base.withColumn("reasons", F.concat_ws(",", *[F.when(c, F.lit(n)) for n, c in checks]))
-    rejected = marked.where(F.col("reasons") != "").select(
-        "ts", "sessionId", "itemInSession", "userId", "user_text", "reasons")
-    accepted = marked.where(F.col("reasons") == "").drop("reasons", "user_text")
-    return accepted, rejected
+    rules = [("null_ts", F.col("ts").isNull()), ("null_user", F.col("userId").isNull()),
+             ("null_session", F.col("sessionId").isNull())]
+    accepted, rejected = split_by_constraints(base, rules)
+    return (accepted.drop("user_text"),
+            rejected.select("ts", "sessionId", "itemInSession", "userId", "user_text", "reasons"))
+
+
+# --------------------------------------------------------------------------- raw files
+
+# Raw JSON types: whole numbers bigint, fractions double, everything else text.
+LOG_JSON_DDL = ("artist string, auth string, firstName string, gender string, itemInSession bigint, "
+                "lastName string, length double, level string, location string, method string, page string, "
+                "registration double, sessionId bigint, song string, status bigint, ts bigint, userAgent string, "
+                "userId string")
+CATALOG_JSON_DDL = ("song_id string, num_songs bigint, artist_id string, artist_latitude double, "
+                    "artist_longitude double, artist_location string, artist_name string, title string, "
+                    "duration double, year bigint")
+
+
+def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily log file under ``root`` at any depth, with ``source_file`` relative to ``root``."""
+    return scan_json_tree(spark, root, LOG_JSON_DDL, relative_to=root)
+
+
+def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every song record under ``root`` at any depth (files may hold several records)."""
+    return scan_json_tree(spark, root, CATALOG_JSON_DDL, relative_to=root)
 
 
 # --------------------------------------------------------------------------- job entry points

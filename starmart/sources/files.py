@@ -29,6 +29,17 @@ def scan_json_tree(spark: SparkSession, root: str, schema: StructType | str,
     return _with_file(df, with_file, relative_to)
 
 
+def scan_json_glob(spark: SparkSession, pattern: str, schema: StructType | str | None = None,
+                   sampling_ratio: float = 1.0) -> DataFrame:
+    """JSON lines matching a path glob; without a schema Spark infers one (an extra pass)."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", str(sampling_ratio))
+    return reader.json(pattern)
+
+
 def scan_json_paths(spark: SparkSession, root: str, paths: Sequence[tuple[str, str, str]],
                     with_file: str | None = None) -> DataFrame:
     """JSON lines read as text and mapped through JSON paths: ``(name, '$.path', type)`` each."""
@@ -40,10 +51,19 @@ def scan_json_paths(spark: SparkSession, root: str, paths: Sequence[tuple[str, s
     return raw.select(*cols)
 
 
+# A null marker no text field holds, so an empty field reads as '' rather than null.
+_NO_NULL_MARKER = "\u0000"
+
+
 def scan_csv_tree(spark: SparkSession, root: str, schema: StructType | str, sep: str = ",",
-                  with_file: str | None = "source_file", relative_to: str | None = None) -> DataFrame:
-    """Every ``*.csv`` under ``root`` with a header row, fields as text, quotes honoured."""
+                  with_file: str | None = "source_file", relative_to: str | None = None,
+                  blank_is_null: bool = False) -> DataFrame:
+    """Every ``*.csv`` under ``root`` with a header row, fields as text, quotes honoured.
+
+    Empty fields read as ``''`` unless ``blank_is_null``.
+    """
     df = (spark.read.schema(schema)
+          .option("nullValue", "" if blank_is_null else _NO_NULL_MARKER)
           .option("header", "true").option("sep", sep)
           .option("quote", '"').option("escape", '"')
           .option("multiLine", "false")

@@ -15,9 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.plans import session_tables
 from starmart.streaming.batch_log import BatchLog
 
-EVENT_CSV_DDL = ", ".join(f"{c} string" for c in [
-    "artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location",
-    "method", "page", "registration", "sessionId", "song", "status", "ts", "userId"])
+EVENT_CSV_DDL = session_tables.EVENT_CSV_DDL
 
 
 class QueryTablesRefresh:
@@ -46,6 +44,7 @@ def start_query_tables_refresh(spark: SparkSession, csv_path: str, out: str, che
     """
     refresh = QueryTablesRefresh(spark, out)
     stream = (spark.readStream.schema(EVENT_CSV_DDL).option("header", "true").option("escape", '"')
+              .option("nullValue", "\u0000")  # empty fields stay '' as in the batch reader
               .option("maxFilesPerTrigger", files_per_batch).csv(csv_path)
               .withColumn("source_file", F.col("_metadata.file_path")))
     writer = stream.writeStream.foreachBatch(refresh.process).option("checkpointLocation", checkpoint)

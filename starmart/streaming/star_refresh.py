@@ -23,11 +23,7 @@ from starmart.operators.loads import pick_per_key
 from starmart.plans import music
 from starmart.streaming.batch_log import BatchLog
 
-# Raw JSON types of the activity log: whole numbers bigint, fractions double, the rest text.
-LOG_JSON_DDL = ("artist string, auth string, firstName string, gender string, itemInSession bigint, "
-                "lastName string, length double, level string, location string, method string, page string, "
-                "registration double, sessionId bigint, song string, status bigint, ts bigint, userAgent string, "
-                "userId string")
+LOG_JSON_DDL = music.LOG_JSON_DDL
 
 _BATCH_BITS = 42  # ids: batch id above bit 42, Spark's per-batch unique id below
 

@@ -94,3 +94,36 @@ def test_jdbc_round_trip_in_process_database(spark):
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     assert [r.user_id for r in back.collect() if r.name == "näme 3"] == [3]
+
+
+def test_log_and_catalogue_json_round_trip(spark, scratch):
+    from starmart.plans import music
+    from starmart.sources.tables import read_table
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    for name, reader in (("listen_log", music.read_log_files), ("song_catalog", music.read_catalog_files)):
+        table = read_table(spark, root, name).drop("source_file")
+        table.write.json(f"{scratch}/{name}/deep/er")
+        back = reader(spark, f"{scratch}/{name}")
+        assert back.where("source_file NOT LIKE 'deep/er/part-%'").count() == 0
+        want = sorted((tuple(r) for r in table.collect()), key=repr)
+        got = sorted((tuple(r) for r in back.drop("source_file").select(*table.columns).collect()), key=repr)
+        assert got == want, name
+
+
+def test_event_csv_round_trip_keeps_quotes_and_blanks(spark, scratch):
+    from starmart.plans import session_tables
+    from starmart.sources.tables import read_table
+    from tests.conftest import data_dir
+    events = read_table(spark, data_dir("odd"), "session_events").drop("source_file")
+    write_csv_quoted(events, f"{scratch}/event_data")
+    back = session_tables.read_event_files(spark, f"{scratch}/event_data").drop("source_file")
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == sorted((tuple(r) for r in events.collect()), key=repr)
+
+
+def test_split_by_constraints_lists_every_broken_rule(spark):
+    from starmart.operators.quality import castable, max_length, not_null, split_by_constraints
+    df = spark.createDataFrame([("1", "ab"), (None, "abcdef"), ("x", None), ("2", "abc")], "id string, name string")
+    ok, bad = split_by_constraints(df, [not_null("id"), castable("id", "int"), max_length("name", 3)])
+    assert sorted(tuple(r) for r in ok.collect()) == [("1", "ab"), ("2", "abc")]
+    assert sorted((r.id or "", r.reasons) for r in bad.collect()) == [("", "null_id,long_name"), ("x", "bad_id")]
