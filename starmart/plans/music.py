@@ -242,6 +242,12 @@ def _fact_columns(df: DataFrame) -> DataFrame:
                      F.col("userAgent").alias("user_agent"))
 
 
+def songplays_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The row-store fact's rows without ids, for reports that never read the ids."""
+    fact = songplays_matched(log, catalog).withColumn("songplay_id", F.lit(None).cast("long"))
+    return _fact_columns(fact).drop("songplay_id")
+
+
 def number_songplays(matched: DataFrame, start: int = 1) -> DataFrame:
     """Number matched plays densely from ``start`` in the fact's play order."""
     return _fact_columns(dense_sequence(matched, sort_key(LOOKUP_ORDER), "songplay_id", start))

@@ -168,7 +168,8 @@ def unmatched_songs_top(matched: DataFrame, k: int = 20) -> DataFrame:
 # --------------------------------------------------------------------------- job entry points
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return music.run_songplays_lookup(spark, root)
+    """The row-store fact's rows; the reports never read its ids, so none are assigned."""
+    return music.songplays_rows(read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog"))
 
 
 def run_top_users_by_level(spark: SparkSession, root: str, level: str = "paid") -> DataFrame:
