@@ -254,6 +254,14 @@ def run_lake_star_build(spark: SparkSession, root: str) -> DataFrame:
     return lake_star_build(spark, log, catalog, work_path(spark, "lake_star"))["songplays"]
 
 
+def run_songplays_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The lake fact written partitioned by year and month, read back: ids are assigned once."""
+    log, catalog = _inputs(spark, root)
+    out = work_path(spark, "songplays_partitioned")
+    write_parquet(music.songplays_partitioned(log, catalog), out, LAKE_TABLES["songplays"].partition_by)
+    return spark.read.schema(LAKE_TABLES["songplays"].schema).parquet(out)
+
+
 def run_output_validation_report(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
     out = work_path(spark, "lake_star")

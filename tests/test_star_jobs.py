@@ -174,3 +174,14 @@ def test_expectation_checks_enforce(spark):
     if not all(r.passed for r in report.collect()):
         with pytest.raises(QualityCheckError):
             star_jobs.run_expectation_checks(spark, root, enforce=True)
+
+
+def test_songplays_partitioned_ids_are_stored_once(spark):
+    root = data_dir("odd")
+    log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
+    fact = star_jobs.run_songplays_partitioned(spark, root)
+    first = _rows(fact)
+    assert first == _rows(fact)  # read twice from storage: the same ids
+    assert _rows(fact, ["songplay_id"]) == _rows(music.songplays_partitioned_rows(log, catalog))
+    ids = [r.songplay_id for r in fact.collect()]
+    assert len(ids) == len(set(ids)) and None not in ids
