@@ -48,11 +48,13 @@ def arrivals_aligned(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def arrival_schema_drift(arrivals: DataFrame, file_column: str = "source_file") -> DataFrame:
-    """Per file, which optional columns carry values: the drift a union has to absorb."""
+    """Per file: rows, and which columns beyond the common ones carry values (comma-joined,
+    in column order; empty when none), i.e. the drift a union has to absorb."""
     optional = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS and c != file_column]
-    per_file = arrivals.groupBy(file_column).agg(*[F.count(c).alias(c) for c in optional])
-    present = F.array_compact(F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in optional]))
-    return per_file.select(file_column, present.alias("extra_columns"))
+    per_file = arrivals.groupBy(file_column).agg(F.count(F.lit(1)).alias("rows"),
+                                                 *[F.count(c).alias(c) for c in optional])
+    present = F.concat_ws(",", *[F.when(F.col(c) > 0, F.lit(c)) for c in optional])
+    return per_file.select(file_column, "rows", present.alias("extra_columns"))
 
 
 def _whole(c: str, type_name: str):
@@ -255,6 +257,10 @@ def _port_temp(spark: SparkSession, root: str) -> DataFrame:
     return port_temperature(clean_temperatures(read_table(spark, root, "city_temperatures")))
 
 
+def run_arrival_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return arrival_schema_drift(read_table(spark, root, "arrivals"))
+
+
 def run_arrivals_aligned(spark: SparkSession, root: str) -> DataFrame:
     return _aligned(spark, root)
 
