@@ -21,6 +21,27 @@ SAME_RESULT = {
     "dimension_mode_load": "dim_users_distinct",
     "session_query_tables_load": "song_history_table",
     "query_tables_stream_refresh": "song_history_table",
+    "stage_json_by_name": "stage_log_typed",
+    "stage_json_by_paths": "stage_log_typed",
+    "stage_templated_path": "stage_log_day_slice",
+    "scan_csv": "port_codes_text",
+    "extract_code_labels": "code_label_lookup",
+    "write_csv_quoted": "event_extract",
+    "write_parquet": "tourist_entries",
+    "jdbc_table_io": "dim_users_latest",
+    "insert_select": "songplays_all_pages",
+    "load_fact": "hourly_star_refresh",
+    "load_dimension": "dim_users_distinct",
+    "insert_ignore": "songs_insert_ignore",
+    "upsert_columns": "dim_users_latest",
+    "upsert_rows": "song_history_table",
+    "sequence_key": "songplays_lookup",
+    "hash_key": "songplays_hashed",
+    "colocate_tables": "songplays_all_pages",
+    "query_table": "song_history_table",
+    "enforce_constraints": "log_constraint_quarantine",
+    "music_pipeline": "hourly_star_refresh",
+    "travel_pipeline": "tourist_entries",
 }
 
 

@@ -127,3 +127,13 @@ def test_split_by_constraints_lists_every_broken_rule(spark):
     ok, bad = split_by_constraints(df, [not_null("id"), castable("id", "int"), max_length("name", 3)])
     assert sorted(tuple(r) for r in ok.collect()) == [("1", "ab"), ("2", "abc")]
     assert sorted((r.id or "", r.reasons) for r in bad.collect()) == [("", "null_id,long_name"), ("x", "bad_id")]
+
+
+def test_event_extract_csv_matches_extract(spark):
+    from starmart.plans import reference_sql, session_tables
+    from tests.compare import duckdb_frame, normalise
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    got = session_tables.run_event_extract_csv(spark, root)
+    _, want = duckdb_frame(root, reference_sql("event_extract"))
+    assert normalise([tuple(r) for r in got.collect()]) == normalise(want)
