@@ -56,9 +56,8 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
     first = pick_per_key(batch, keys, first_order, keep)
     new_rows = first.join(stored.select(*keys), list(keys), "left_anti")
     base = stored.select(*keys, *keep).unionByName(new_rows)
-    latest = pick_per_key(stored.select(*keys, *update, *last_order)
-                          .unionByName(batch.select(*keys, *update, *last_order)),
-                          keys, last_order, update, last=True)
+    cols = list(dict.fromkeys([*keys, *update, *last_order]))
+    latest = pick_per_key(stored.select(*cols).unionByName(batch.select(*cols)), keys, last_order, update, last=True)
     return base.join(latest, list(keys), "left").select(*stored.columns)
 
 

@@ -12,7 +12,7 @@ from starmart.operators.layout import create_database, save_bucketed, save_table
 from starmart.operators.loads import load_mode
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music, session_tables
-from starmart.plans.star_jobs import row_star_load
+from starmart.plans.star_jobs import append_songplays, row_star_load
 from starmart.schemas import ROW_TABLES
 from starmart.session import work_path
 from starmart.sources.files import write_csv_quoted
@@ -89,10 +89,8 @@ def songplay_ids_append(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     """Store the fact's plays before ``cutoff_ms``, then append the later ones numbered after the stored max."""
     matched = music.songplays_matched(log, catalog)
     table = VersionedTable(spark, f"{out}/songplays", ROW_TABLES["songplays"].schema)
-    table.append(music.number_songplays(matched.where(F.col("ts") < cutoff_ms), 1))
-    stored_max = table.read().agg(F.max("songplay_id")).first()[0] or 0
-    table.append(music.number_songplays(matched.where(F.col("ts") >= cutoff_ms), stored_max + 1))
-    return table.read()
+    append_songplays(table, matched.where(F.col("ts") < cutoff_ms))
+    return append_songplays(table, matched.where(F.col("ts") >= cutoff_ms))
 
 
 # --------------------------------------------------------------------------- reset

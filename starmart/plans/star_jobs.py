@@ -97,10 +97,7 @@ def row_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     _, rejected = music.log_constraint_split(log)
     quarantine.append(rejected)
 
-    fact = tables["songplays"].read()
-    stored_max = fact.agg(F.max("songplay_id")).first()[0] or 0
-    batch = music.number_songplays(music.songplays_matched(log, catalog), stored_max + 1)
-    tables["songplays"].append(batch)
+    append_songplays(tables["songplays"], music.songplays_matched(log, catalog))
 
     out_tables = {name: t.read() for name, t in tables.items()}
     out_tables["users"] = out_tables["users"].select(*[f.name for f in ROW_TABLES["users"].schema.fields])
@@ -108,8 +105,11 @@ def row_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     return out_tables
 
 
-def append_songplays(spark: SparkSession, stored: VersionedTable, matched: DataFrame) -> DataFrame:
-    """Append matched plays to a stored fact, numbering them after its maximum id."""
+def append_songplays(stored: VersionedTable, matched: DataFrame) -> DataFrame:
+    """Append matched plays to a stored fact, numbering them after its maximum id.
+
+    The stored rows are not rewritten: the batch becomes one more segment.
+    """
     stored_max = stored.read().agg(F.max("songplay_id")).first()[0] or 0
     stored.append(music.number_songplays(matched, stored_max + 1))
     return stored.read()

@@ -17,7 +17,7 @@ from starmart.functions.columns import (
     whole_seconds,
 )
 from starmart.operators.keys import dense_sequence, md5_key, sort_key
-from starmart.operators.loads import insert_ignore, last_write_wins, load_mode, pick_per_key
+from starmart.operators.loads import insert_ignore, last_write_wins, load_mode, pick_per_key, upsert_columns
 from starmart.operators.quality import (
     QualityCheckError,
     check_expectations,
@@ -172,3 +172,14 @@ def test_constant_column_and_conflicts(spark):
     assert (row.rows, row.equal, row.constant) == (4, 2, False)
     conflicts = {r.k: r.rows for r in find_key_conflicts(df.select("k", "v"), ["k"]).collect()}
     assert conflicts == {"a": 2}
+
+
+def test_upsert_columns_inserts_new_keys_and_updates_only_listed_columns(spark):
+    stored = spark.createDataFrame([(1, "Ann", "free", 10)], "k int, name string, level string, t int")
+    batch = spark.createDataFrame([(1, "Anna", "paid", 20), (1, "Annie", "free", 5), (2, "Bo", "free", 7),
+                                   (2, "Bob", "paid", 9)], "k int, name string, level string, t int")
+    merged = upsert_columns(stored, batch, ["k"], ["level", "t"], ["t"], ["t"])
+    rows = {r.k: (r.name, r.level, r.t) for r in merged.collect()}
+    assert rows == {1: ("Ann", "paid", 20), 2: ("Bo", "paid", 9)}
+    again = upsert_columns(merged, batch, ["k"], ["level", "t"], ["t"], ["t"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
