@@ -77,6 +77,13 @@ def level_share_by_day(fact: DataFrame) -> DataFrame:
     return daily.withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
 
 
+def catalog_match_rate_by_day(fact: DataFrame) -> DataFrame:
+    """Per UTC day: fact plays, plays matched to a catalogue song, and the share."""
+    day = F.to_date(epoch_ms_to_timestamp("start_time")).alias("date")
+    daily = fact.groupBy(day).agg(F.count(F.lit(1)).alias("plays"), F.count("song_id").alias("matched"))
+    return daily.withColumn("match_rate", F.col("matched") / F.col("plays"))
+
+
 def daily_active_listeners_approx(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Plays and an HLL estimate of distinct listeners per UTC day, straight from the log.
 
@@ -204,6 +211,10 @@ def run_level_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return level_share_by_day(_fact(spark, root))
 
 
+def run_catalog_match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_match_rate_by_day(_fact(spark, root))
+
+
 def run_daily_active_listeners_approx(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_listeners_approx(read_table(spark, root, "listen_log"))
 

@@ -227,6 +227,13 @@ def repeat_travelers(clean: DataFrame) -> DataFrame:
     return per.where(F.col("arrivals") >= 2)
 
 
+def temperature_match_rate(entries: DataFrame) -> DataFrame:
+    """Per port: tourist entries, those that found a seasonal temperature, and the share."""
+    per = entries.groupBy("port_code").agg(F.count(F.lit(1)).alias("entries"),
+                                           F.count("city_temp_id").alias("matched"))
+    return per.withColumn("match_rate", F.col("matched") / F.col("entries"))
+
+
 def port_name_collisions(ports: DataFrame) -> DataFrame:
     """Trimmed, upper-cased port names held by several codes."""
     named = ports.select(F.upper(F.trim("port_name")).alias("name"), "port_code")
@@ -332,6 +339,10 @@ def run_arrival_temperature_by_port_month(spark: SparkSession, root: str) -> Dat
     return arrival_temperature_by_port_month(entries, port_temp)
 
 
+def run_temperature_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    return temperature_match_rate(run_tourist_entries(spark, root))
+
+
 def run_repeat_travelers(spark: SparkSession, root: str) -> DataFrame:
     return repeat_travelers(_clean(spark, root))
 
