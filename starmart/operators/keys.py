@@ -31,18 +31,20 @@ def sort_key(columns: Sequence[str | Column], nulls_last: bool = True,
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "id",
-                   start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                   start: int | Column = 1, partitions: int | None = None, ranged: bool = False) -> DataFrame:
     """Add ``name`` numbering rows ``start, start+1, ...`` in ``order``.
 
     ``order`` holds sort expressions (use :func:`sort_key`); rows that tie on the
     whole order take consecutive numbers in an unspecified order. The ranged and
     sorted rows are checkpointed to the shared checkpoint folder, so the counts and
-    the numbering see the same partitions even after a lost executor.
+    the numbering see the same partitions even after a lost executor. Pass
+    ``ranged=True`` when ``df`` is already range-partitioned on ``order``.
     """
     if not order:
         raise ValueError("dense_sequence needs a sort order")
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn("__mid", F.monotonically_increasing_id())
+    if not ranged:
+        df = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = df.sortWithinPartitions(*order).withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

@@ -275,8 +275,11 @@ def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFram
     joined = events.join(cat, cond, "left")
     rows = joined.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id",
                          "artist_id", F.col("sessionId").alias("session_id"), "location",
-                         F.col("userAgent").alias("user_agent")).distinct()
-    numbered = dense_sequence(rows, sort_key(ALL_PAGES_ORDER, nulls_last=False), "songplay_id", 0)
+                         F.col("userAgent").alias("user_agent"))
+    order = sort_key(ALL_PAGES_ORDER, nulls_last=False)
+    # Equal rows share a range partition, so the distinct and the numbering reuse one shuffle.
+    distinct = rows.repartitionByRange(*order).distinct()
+    numbered = dense_sequence(distinct, order, "songplay_id", 0, ranged=True)
     return numbered.select(*FACT_COLUMNS)
 
 
