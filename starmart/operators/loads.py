@@ -35,6 +35,18 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return reduced.select(*keys, *[F.col(f"__pick.__v{i}").alias(v) for i, v in enumerate(values)])
 
 
+def pick_first_and_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], first_values: Sequence[str],
+                        last_values: Sequence[str], last_prefix: str = "last_") -> DataFrame:
+    """One row per key with the first row's ``first_values`` and the last row's ``last_values``
+    (renamed with ``last_prefix``), from a single aggregation and one shuffle."""
+    def packed(values, tag):
+        return F.struct(*_order_fields(order, True), *[F.col(v).alias(f"__{tag}{i}") for i, v in enumerate(values)])
+    reduced = df.groupBy(*keys).agg(F.min(packed(first_values, "f")).alias("__first"),
+                                    F.max(packed(last_values, "l")).alias("__last"))
+    return reduced.select(*keys, *[F.col(f"__first.__f{i}").alias(v) for i, v in enumerate(first_values)],
+                          *[F.col(f"__last.__l{i}").alias(last_prefix + v) for i, v in enumerate(last_values)])
+
+
 def insert_ignore(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> DataFrame:
     """Stored rows win; each key absent from ``stored`` gets the batch's first row."""

@@ -29,7 +29,7 @@ from starmart.functions.columns import (
     whole_seconds,
 )
 from starmart.operators.keys import dense_sequence, md5_key, sort_key, unique_key
-from starmart.operators.loads import pick_per_key
+from starmart.operators.loads import pick_first_and_last, pick_per_key
 from starmart.operators.quality import split_by_constraints
 from starmart.sources.files import scan_json_tree
 from starmart.sources.tables import read_table
@@ -142,11 +142,9 @@ def dim_users_latest(log: DataFrame) -> DataFrame:
     """
     p = plays(log).where(F.col("userId").isNotNull())
     order = ["ts", "sessionId", "itemInSession"]
-    first = pick_per_key(p, ["userId"], order, ["firstName", "lastName", "gender", "level"])
-    last = pick_per_key(p, ["userId"], order, ["level"], last=True).withColumnRenamed("level", "last_level")
-    joined = first.join(last, "userId")
-    return joined.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
-                         F.col("lastName").alias("last_name"), "gender", F.col("last_level").alias("level"))
+    users = pick_first_and_last(p, ["userId"], order, ["firstName", "lastName", "gender", "level"], ["level"])
+    return users.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+                        F.col("lastName").alias("last_name"), "gender", F.col("last_level").alias("level"))
 
 
 def dim_users_distinct(log: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from starmart.operators.quality import (
     count_nulls,
     raise_on_failure,
 )
-from starmart.operators.loads import load_mode, pick_per_key
+from starmart.operators.loads import load_mode, pick_first_and_last, pick_per_key
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
@@ -40,14 +40,13 @@ def users_with_level_time(log: DataFrame) -> DataFrame:
     """dim_users_latest plus the (ts, session, item) of the play the level came from."""
     p = music.plays(log).where(F.col("userId").isNotNull())
     order = ["ts", "sessionId", "itemInSession"]
-    first = pick_per_key(p, ["userId"], order, ["firstName", "lastName", "gender"])
-    last = pick_per_key(p.withColumn("lts", F.col("ts")).withColumn("lsid", F.col("sessionId"))
-                        .withColumn("litem", F.col("itemInSession")),
-                        ["userId"], order, ["level", "lts", "lsid", "litem"], last=True)
-    return first.join(last, "userId").select(
+    users = pick_first_and_last(p, ["userId"], order, ["firstName", "lastName", "gender", "level"],
+                                ["level", *order])
+    return users.select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"), "gender", "level", F.col("lts").alias("level_ts"),
-        F.col("lsid").alias("level_session"), F.col("litem").alias("level_item"))
+        F.col("lastName").alias("last_name"), "gender", F.col("last_level").alias("level"),
+        F.col("last_ts").alias("level_ts"), F.col("last_sessionId").alias("level_session"),
+        F.col("last_itemInSession").alias("level_item"))
 
 
 def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.operators.loads import pick_per_key
+from starmart.operators.loads import pick_first_and_last, pick_per_key
 from starmart.plans import music
 from starmart.streaming.batch_log import BatchLog
 
@@ -39,12 +39,11 @@ def _user_events(log: DataFrame) -> DataFrame:
 def _user_summary(events: DataFrame) -> DataFrame:
     """Per user: earliest play's profile and latest play's level, each with its event time."""
     order = ["e_ts", "e_session", "e_item"]
-    first = pick_per_key(events, ["user_id"], order, ["first_name", "last_name", "gender", "level", *order])
-    first = first.select("user_id", "first_name", "last_name", "gender",
-                         *[F.col(c).alias(f"f_{c}") for c in order])
-    last = pick_per_key(events, ["user_id"], order, ["level", *order], last=True)
-    last = last.select("user_id", "level", *[F.col(c).alias(f"l_{c}") for c in order])
-    return first.join(last, "user_id")
+    both = pick_first_and_last(events, ["user_id"], order, ["first_name", "last_name", "gender", "level", *order],
+                               ["level", *order])
+    return both.select("user_id", "first_name", "last_name", "gender",
+                       *[F.col(c).alias(f"f_{c}") for c in order],
+                       F.col("last_level").alias("level"), *[F.col(f"last_{c}").alias(f"l_{c}") for c in order])
 
 
 def reduce_users(summaries: DataFrame) -> DataFrame:
