@@ -26,6 +26,13 @@ class QueryTablesRefresh:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.write(session_tables.event_extract(batch, keep_order_columns=True), batch_id)
 
+    def compact(self, through_batch: int) -> None:
+        """Fold exact repeated rows of batches up to ``through_batch`` into a snapshot.
+
+        The three tables are keyed differently, so the rows are kept and only repeats go.
+        """
+        self.rows.compact(lambda rows: rows.distinct(), through_batch)
+
     def tables(self) -> dict[str, DataFrame]:
         extract = self.rows.read().drop("batch_id")
         return {

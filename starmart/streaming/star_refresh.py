@@ -46,6 +46,19 @@ def _user_summary(events: DataFrame) -> DataFrame:
                        F.col("last_level").alias("level"), *[F.col(f"last_{c}").alias(f"l_{c}") for c in order])
 
 
+def fold_summaries(summaries: DataFrame) -> DataFrame:
+    """Per-batch user summaries folded to one summary per user, in the same columns."""
+    order = ["e_ts", "e_session", "e_item"]
+    firsts = summaries.select("user_id", "first_name", "last_name", "gender",
+                              *[F.col(f"f_{c}").alias(c) for c in order])
+    first = pick_per_key(firsts, ["user_id"], order, ["first_name", "last_name", "gender", *order])
+    lasts = summaries.select("user_id", "level", *[F.col(f"l_{c}").alias(c) for c in order])
+    last = pick_per_key(lasts, ["user_id"], order, ["level", *order], last=True)
+    return first.select("user_id", "first_name", "last_name", "gender", *[F.col(c).alias(f"f_{c}") for c in order]) \
+        .join(last.select("user_id", "level", *[F.col(c).alias(f"l_{c}") for c in order]), "user_id") \
+        .select(*summaries.columns)
+
+
 def reduce_users(summaries: DataFrame) -> DataFrame:
     """Fold per-batch user summaries into dim_users_latest."""
     order = ["e_ts", "e_session", "e_item"]
@@ -94,6 +107,11 @@ class StarRefresh:
         self.users.write(_user_summary(_user_events(batch)), batch_id)
         self.time.write(music.dim_time_millis(batch), batch_id)
 
+    def compact(self, through_batch: int) -> None:
+        """Fold user summaries and time rows of batches up to ``through_batch`` into snapshots."""
+        self.users.compact(fold_summaries, through_batch)
+        self.time.compact(lambda rows: rows.distinct(), through_batch)
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "songplays": self.fact.read().drop("batch_id"),

@@ -60,6 +60,8 @@ def test_star_refresh_equals_batch_and_survives_replay_and_restart(spark, scratc
     query, star = start_star_refresh(spark, f"{files}/*/", catalog, f"{scratch}/star", f"{scratch}/ckpt",
                                      files_per_batch=1)
     query.awaitTermination()
+    star.compact(through_batch=1)  # fold the first two batches into snapshots
+    assert star.users.latest_snapshot()[0] == 1
     _write_days(files, ["2025-11-04"])  # the late file arrives after a restart
     query, star = start_star_refresh(spark, f"{files}/*/", catalog, f"{scratch}/star", f"{scratch}/ckpt",
                                      files_per_batch=1)
@@ -108,6 +110,7 @@ def test_query_tables_refresh_equals_batch(spark, scratch):
     query, refresh = start_query_tables_refresh(spark, f"{files}/*/*/", f"{scratch}/tables", f"{scratch}/ckpt",
                                                 files_per_batch=1)
     query.awaitTermination()
+    refresh.compact(through_batch=1)
     batch = (spark.read.schema(EVENT_CSV_DDL).option("header", "true").csv(f"{files}/*/*/")
              .withColumn("source_file", F.col("_metadata.file_path")))
     extract = session_tables.event_extract(batch, keep_order_columns=True)
@@ -116,3 +119,17 @@ def test_query_tables_refresh_equals_batch(spark, scratch):
     assert _rows(tables["song_history"]) == _rows(session_tables.song_history_table(extract))
     assert _rows(tables["user_activity"]) == _rows(session_tables.user_activity_table(extract))
     assert _rows(tables["users_per_song"]) == _rows(session_tables.users_per_song_table(extract))
+
+
+def test_batch_log_compaction_reads_snapshot_plus_later_batches(spark, scratch):
+    from starmart.streaming.batch_log import BatchLog
+    log = BatchLog(spark, f"{scratch}/log")
+    for batch, values in enumerate([[1, 1, 2], [2, 3], [3, 4]]):
+        log.write(spark.createDataFrame([(v,) for v in values], "v int"), batch)
+    before = sorted(r.v for r in log.read().select("v").distinct().collect())
+    log.compact(lambda rows: rows.distinct(), 1)
+    rows = log.read()
+    assert sorted(r.v for r in rows.where("batch_id <= 1").collect()) == [1, 2, 3]
+    assert sorted(r.v for r in rows.select("v").distinct().collect()) == before
+    log.write(spark.createDataFrame([(9,)], "v int"), 3)
+    assert 9 in {r.v for r in log.read().collect()}
