@@ -20,6 +20,7 @@ from starmart.operators.quality import (
     raise_on_failure,
 )
 from starmart.operators.loads import load_mode, pick_first_and_last, pick_per_key
+from starmart.operators.runs import RunClaims
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
@@ -198,9 +199,20 @@ def hourly_star_refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     """Scheduled run for ``run_date``: stage its slice, replace the fact, reload dimensions, check.
 
     Returns the written fact and the check report; raises after writing the report
-    when any check fails. A retried run rewrites the same tables.
+    when any check fails. A retried run rewrites the same tables. Runs of one date
+    exclude each other through a claims table under ``out``.
     """
     mode = load_mode(dimension_mode)
+    claims = RunClaims(spark, f"{out}/_runs")
+    run_id = claims.claim(run_date.isoformat())
+    try:
+        return _refresh(spark, log, catalog, run_date, out, mode)
+    finally:
+        claims.release(run_date.isoformat(), run_id)
+
+
+def _refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame, run_date: dt.date, out: str,
+             mode: str) -> tuple[DataFrame, DataFrame]:
     staged = stage_log_day_slice(spark, log, run_date, f"{out}/staging_events")
     catalog_typed = music.stage_catalog(catalog)
     catalog_typed.write.mode("overwrite").parquet(f"{out}/staging_songs")

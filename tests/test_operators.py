@@ -183,3 +183,19 @@ def test_upsert_columns_inserts_new_keys_and_updates_only_listed_columns(spark):
     assert rows == {1: ("Ann", "paid", 20), 2: ("Bo", "paid", 9)}
     again = upsert_columns(merged, batch, ["k"], ["level", "t"], ["t"], ["t"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_run_claims_allow_one_run_per_key(spark, scratch):
+    from starmart.operators.runs import RunClaims, RunInProgress
+    claims = RunClaims(spark, f"{scratch}/runs")
+    first = claims.claim("2025-11-15")
+    with pytest.raises(RunInProgress):
+        claims.claim("2025-11-15")
+    other = claims.claim("2025-11-16")  # another key is free
+    claims.release("2025-11-15", first)
+    again = claims.claim("2025-11-15")
+    claims.release("2025-11-15", again)
+    claims.release("2025-11-16", other)
+    stale = RunClaims(spark, f"{scratch}/runs2", expiry_seconds=0)
+    stale.claim("k")  # never released, as after a crash
+    stale.claim("k")  # the old claim has expired
