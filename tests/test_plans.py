@@ -105,3 +105,15 @@ def test_hot_song_partition_is_split_across_tasks(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
     assert rows == music.songplays_matched(log, cat).count()
+
+
+def test_warehouse_fact_distinct_shares_the_range_shuffle(spark, inputs):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.keys import sort_key
+    events = music.stage_log(inputs["listen_log"]).where(F.col("ts").isNotNull())
+    order = sort_key(["ts", "sessionId", "level"], nulls_last=False)
+    rows = events.select("ts", "sessionId", "level").repartitionByRange(*order).distinct()
+    plan = plan_of(rows, "simple")
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan
