@@ -8,6 +8,8 @@ Subpackages:
 - ``sources``: readers and writers for JSON, CSV, SAS, Parquet, code dictionaries and JDBC.
 - ``plans``: the music star, the session query tables and the travel model.
 - ``streaming``: incremental refresh of the star and the query tables.
+
+``python -m starmart --list`` lists the jobs; ``python -m starmart JOB INPUT`` runs one.
 """
 
 __version__ = "0.1.0"
