@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from starmart.sources.files import write_csv_quoted
 from starmart.sources.jdbc import read_jdbc_ranges, write_jdbc
 from starmart.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # --------------------------------------------------------------------------- session query tables
 
 
@@ -142,7 +145,10 @@ def star_export_database(spark: SparkSession, users: DataFrame, url: str, table:
 
 def run_session_query_tables_load(spark: SparkSession, root: str) -> DataFrame:
     events = read_table(spark, root, "session_events")
-    return session_query_tables_load(spark, events, work_path(spark, "query_tables"))["song_history"]
+    tables = session_query_tables_load(spark, events, work_path(spark, "query_tables"))
+    counts = tables["counts"].first()  # one row of two counts
+    logger.info("session events: %d rows read, %d in the extract", counts["input_rows"], counts["extract_rows"])
+    return tables["song_history"]
 
 
 def run_colocated_star_layout(spark: SparkSession, root: str) -> DataFrame:
