@@ -140,7 +140,7 @@ def find_links(classes: DataFrame, documents: DataFrame, shingle: int, percent:
     entries.join(buckets, "band").groupBy("node").agg(F.collect_set("head").alias("heads")).write.parquet(f"{folder}/groups")
     groups = spark.read.schema("node long, heads array<long>").parquet(f"{folder}/groups")
 
-    members = F.broadcast(groups) if groups.count() <= MAX_BROADCAST_ROWS // BANDS else groups
+    members = F.broadcast(groups) if groups.count() <= MAX_BROADCAST_ROWS else groups
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
 
     def measure(batches):
