@@ -11,6 +11,7 @@ used. Without labelled rows every score is 0.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from starmart.llm.words import words_of
 from starmart.sources.tables import read_table
 
 #: The model is fitted on at most this many labelled documents of each label, none longer than MAX_TRAINING_CHARS.
-TRAINING_DOCUMENTS, MAX_TRAINING_CHARS = 5000, 20_000
+TRAINING_DOCUMENTS, MAX_TRAINING_CHARS = 4000, 20_000
 #: A word takes part if it is in this many training documents.
 MIN_DOCUMENTS = 4
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
@@ -61,19 +62,19 @@ def fit(texts: list[str], labels: list[int], prior: float, steps: int = 300, rat
 
     Words start at zero and a small L1 penalty removes those that do not help, so unknown sentences stay neutral.
     """
-    split = [[set(words_of(m[0])) for m in _SENTENCE.finditer(t)] for t in texts]
-    counts = Counter(w for s in split for w in set().union(*s))
+    counts = Counter(w for t in texts for w in set(words_of(t)))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= MIN_DOCUMENTS))}
+    del counts
     if not vocabulary:
         return SentenceScorer(-30.0, {})
-    rows, columns, owners = [], [], []
-    for d, sentences in enumerate(split):
-        for words in sentences:
-            known = [vocabulary[w] for w in words if w in vocabulary]
-            rows += [len(owners)] * len(known)
-            columns += known
+    rows, columns, owners = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for m in _SENTENCE.finditer(text):
+            known = [vocabulary[w] for w in set(words_of(m[0])) & vocabulary.keys()]
+            rows.extend([len(owners)] * len(known))
+            columns.extend(known)
             owners.append(d)
-    row, column, owner = (np.array(x, np.int64) for x in (rows, columns, owners))
+    row, column, owner = (np.frombuffer(x, np.int32) for x in (rows, columns, owners))
     y = np.array(labels, float)
     share = max(y.mean(), 1e-6)
     importance = np.where(y == 1, prior / share, (1 - prior) / max(1 - share, 1e-6))
