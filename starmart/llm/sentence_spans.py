@@ -1,9 +1,10 @@
 """Remove passages that repeat across a corpus, found as runs of consecutive sentences.
 
-Every run of ``RUN`` consecutive sentences is hashed, and equal hashes meet in one global ordering. The first run by
+A run is the shortest that starts or ends at a sentence and has ``RUN`` sentences and ``MIN_WORDS`` words; shorter ones
+are everyday phrases. All runs are hashed, and equal hashes meet in one global ordering. The first run by
 document id and place stays; sentences covered by any later one are removed. Sentences end at ``.!?``, commas,
 semicolons and line breaks; longer ones are cut after ``LONGEST`` words, so a repeated passage is found even
-inside one long sentence. Runs under ``MIN_WORDS`` words are everyday phrases and stay.
+inside one long sentence.
 
 Null and empty texts have no sentences and come back as they are. Rows that repeat both id and text are
 one document: they are treated alike and all stay. Documents shorter than a run stay whole.
@@ -41,54 +42,55 @@ def sentences(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[first], stops[last], last - first + 1
 
 
-def _runs(text: str | None):
-    """Number of each run's first sentence, and its hash."""
+def _runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First sentence, number of sentences and hash of each run."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     starts, stops, words = sentences(data)
-    n = len(starts) - RUN + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    n = len(starts)
     total = np.concatenate([[0], np.cumsum(words)])
-    long_enough = np.flatnonzero(total[RUN:] - total[:n] >= MIN_WORDS)
-    return long_enough, SliceHashes(data).of(starts[long_enough], stops[long_enough + RUN - 1]).view(np.int64)
+    places = np.arange(n + 1)
+    after = np.maximum(places + RUN, np.searchsorted(total, total + MIN_WORDS))
+    before = np.minimum(places - RUN, np.searchsorted(total, total - MIN_WORDS, "right") - 1)
+    pairs = np.concatenate([places[after <= n] * (n + 1) + after[after <= n], before[before >= 0] * (n + 1) + places[before >= 0]])
+    first, end = np.divmod(np.unique(pairs), n + 1)
+    return first, end - first, SliceHashes(data).of(starts[first], stops[end - 1]).view(np.int64) if len(first) else first
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
-    """For each document with later runs: doc_id, text_key and the first sentences of these runs."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("run", pa.int64())])
+    """For each document with later runs: doc_id, text_key and the first sentence and length of these runs."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("sentences", pa.int32()), ("run", pa.int64())])
 
     def hash_runs(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 found = [_runs(t.as_py()) for t in part.column(2)]
-                counts = [len(f) for f, _ in found]
+                counts = [len(f[0]) for f in found]
                 if sum(counts):
                     owner = pa.array(np.repeat(np.arange(len(counts)), counts))
                     yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner),
-                                                      pa.array(np.concatenate([f for f, _ in found]), pa.int32()),
-                                                      pa.array(np.concatenate([h for _, h in found]))], schema=schema)
+                                                      *(pa.array(np.concatenate(x).astype(np.int64)).cast(f.type) for x, f in zip(zip(*found), list(schema)[2:]))], schema=schema)
 
     runs = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        hash_runs, "doc_id long, text_key long, first int, run long")
+        hash_runs, "doc_id long, text_key long, first int, sentences int, run long")
     place = F.struct("doc_id", "text_key", "first")
     same = Window.partitionBy("run").orderBy("doc_id", "text_key", "first")
     later = runs.withColumn("_later", F.first(place).over(same.rowsBetween(Window.unboundedPreceding, 0)) != place)
-    return later.where("_later").groupBy("doc_id", "text_key").agg(F.collect_set("first").alias("runs"))
+    return later.where("_later").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "sentences")).alias("runs"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text) without repeated passages: doc_id, n_sentences, n_removed and the text that is left."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_sentences", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
-    def cut(text: str | None, runs: list[int] | None):
+    def cut(text: str | None, runs: list[dict] | None):
         data = (text or "").encode("utf-8", "replace")
         starts, _, _ = sentences(np.frombuffer(data, np.uint8))
         if not runs:
             return len(starts), 0, text
         gone = np.zeros(len(starts), bool)
-        for i in range(RUN):
-            gone[np.array(runs) + i] = True
+        for run in runs:
+            gone[run["first"]:run["first"] + run["sentences"]] = True
         edges = [0, *starts[1:].tolist(), len(data)]
         return len(starts), int(gone.sum()), b"".join(data[a:b] for a, b, g in zip(edges, edges[1:], gone) if not g).decode("utf-8", "replace")
 
