@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
                       partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned on ``partition_key`` and sorted on the full key.
+    """Write ``df`` range-partitioned and sorted on the full key.
 
     Each file then covers a narrow, sorted key range, so a lookup of one partition
-    key reads the few files whose min/max statistics can hold it.
+    key reads the few files whose min/max statistics can hold it. A partition key with
+    many rows spreads over several files.
     """
     key = [*partition_key, *clustering]
-    ranged = df.repartitionByRange(partitions, *partition_key) if partitions else df.repartitionByRange(*partition_key)
+    ranged = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
     ranged.sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
 
 

@@ -1,49 +1,37 @@
-"""One run at a time per key (for example a logical date), using an append-only claims table.
-
-A run appends its claim, then reads every live claim for the key: the earliest claim
-(time, then run id) wins and the others withdraw their claim and fail. A run releases
-its claim when done; claims older than the expiry are ignored, so a crashed run does
-not block the key for ever. Nothing is ever deleted from the claims table.
-"""
+"""One run at a time on an output folder, by a lock file that the file system creates atomically."""
 
 from __future__ import annotations
 
-import time
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-CLAIM_DDL = "key string, run_id string, at_ns long, state string"
 
 
 class RunInProgress(RuntimeError):
-    """Another run holds the key."""
-
-
-class RunClaims:
-    def __init__(self, spark: SparkSession, root: str, expiry_seconds: int = 6 * 3600):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.expiry_ns = expiry_seconds * 1_000_000_000
-
-    def _append(self, key: str, run_id: str, state: str) -> None:
-        row = self.spark.createDataFrame([(key, run_id, time.time_ns(), state)], CLAIM_DDL)
-        row.coalesce(1).write.mode("append").parquet(self.root)
-
-    def claim(self, key: str) -> str:
-        """Claim ``key``; returns the run id, or raises :class:`RunInProgress`."""
-        run_id = uuid.uuid4().hex
-        self._append(key, run_id, "claimed")
-        rows = self.spark.read.schema(CLAIM_DDL).parquet(self.root).where(F.col("key") == key)
-        ended = rows.where(F.col("state") != "claimed").select("run_id")
-        fresh = (F.col("at_ns") > time.time_ns() - self.expiry_ns) | (F.col("run_id") == run_id)
-        live = rows.where((F.col("state") == "claimed") & fresh).join(ended, "run_id", "left_anti")
-        winner = live.orderBy("at_ns", "run_id").select("run_id").first()  # claims for one key: a few rows
-        if winner is None or winner[0] != run_id:
-            self._append(key, run_id, "withdrawn")
-            raise RunInProgress(f"another run holds {key!r}")
-        return run_id
-
-    def release(self, key: str, run_id: str) -> None:
-        self._append(key, run_id, "released")
+    """Another run holds the lock."""
+
+
+@contextmanager
+def run_lock(spark: SparkSession, path: str) -> Iterator[None]:
+    """Hold the lock file ``path`` while the block runs; raise :class:`RunInProgress` if it exists.
+
+    The lock has no time limit, so a long run never loses it. A run whose process died leaves the
+    file behind; delete it once that run is known to have ended.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    try:
+        created = files.createNewFile(target)
+    except Exception as e:
+        if not files.exists(target):
+            raise
+        raise RunInProgress(f"another run holds {path}") from e
+    if not created:
+        raise RunInProgress(f"another run holds {path}")
+    try:
+        yield
+    finally:
+        files.delete(target, False)

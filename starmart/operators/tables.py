@@ -13,10 +13,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.sources.tables import is_missing
+
 
 class VersionedTable:
     """A table at ``root`` made of immutable segment folders and a version log."""
@@ -34,8 +37,10 @@ class VersionedTable:
         """Segment folders of the newest version, or None before the first write."""
         try:
             log = self.spark.read.parquet(self._log)
-        except Exception:  # the log does not exist until the first write
-            return None
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
+            return None  # the log does not exist until the first write
         row = log.orderBy(F.col("version").desc()).select("paths").first()
         return list(row[0]) if row else None
 

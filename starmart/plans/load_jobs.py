@@ -50,11 +50,12 @@ def session_query_tables_load(spark: SparkSession, events: DataFrame, out: str)
 # --------------------------------------------------------------------------- warehouse layout
 
 def colocated_star_layout(spark: SparkSession, log: DataFrame, catalog: DataFrame, database: str,
-                          location: str, buckets: int = 16) -> DataFrame:
+                          location: str, buckets: int | None = None) -> DataFrame:
     """Save the warehouse star with fact, songs and artists bucketed on artist_id and sorted.
 
-    Returns the fact read back from its table.
+    There are as many buckets as the session has shuffle partitions, unless ``buckets`` says otherwise. Returns the fact read back from its table.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     create_database(spark, database, location)
     fact = music.songplays_all_pages(log, catalog)
     save_bucketed(fact, f"{database}.songplays", buckets, "artist_id", ["start_time"])
@@ -196,6 +197,8 @@ def run_star_export_database(spark: SparkSession, root: str, url: str | None = N
     """Export dim_users_latest; without a URL, an in-process database only this process sees."""
     users = music.dim_users_latest(read_table(spark, root, "listen_log"))
     if url is None:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("a cluster needs the URL of a database that all executors reach")
         url = "jdbc:derby:memory:starmart_" + work_path(spark, "jdbc").rsplit("/", 1)[-1][:12] + ";create=true"
     return star_export_database(spark, users, url, "USERS")
 
@@ -203,7 +206,7 @@ def run_star_export_database(spark: SparkSession, root: str, url: str | None = N
 # --------------------------------------------------------------------------- warehouse star
 
 def warehouse_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, database: str,
-                        location: str, buckets: int = 16) -> DataFrame:
+                        location: str, buckets: int | None = None) -> DataFrame:
     """Stage both sources into typed tables, then fill the warehouse star with set-based loads.
 
     Staging is replaced on every run. The fact, songs and artists are bucketed on
@@ -211,6 +214,7 @@ def warehouse_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     buckets without a shuffle; time has one row per second of any staged event.
     Returns the fact read back from its table.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     create_database(spark, database, location)
     save_table(music.stage_log(log), f"{database}.staging_events")
     save_table(music.stage_catalog(catalog), f"{database}.staging_songs")
@@ -238,9 +242,8 @@ def run_warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 def run_unique_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct ids and null ids of the lake fact as written (unique: the first two agree, no nulls)."""
-    from starmart.plans.star_jobs import lake_star_build
-    log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
-    fact = lake_star_build(spark, log, catalog, work_path(spark, "lake_star"))["songplays"]
+    from starmart.plans.star_jobs import run_songplays_partitioned
+    fact = run_songplays_partitioned(spark, root)
     return fact.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("songplay_id").alias("distinct_ids"),
                     F.count_if(F.col("songplay_id").isNull()).alias("null_ids"))
 

@@ -187,14 +187,21 @@ def song_artist_lookup(catalog: DataFrame) -> DataFrame:
     The artist names are checkpointed, so an artist with a large share of all songs
     can have its join partition split like any skewed shuffle partition.
     """
-    songs = dim_songs_first(catalog)
-    artists = dim_artists_first(catalog).select("artist_id", "name").checkpoint(eager=True)
-    return songs.join(artists, "artist_id").select("song_id", "artist_id", "title", "name", "duration")
+    return join_artist_names(dim_songs_first(catalog), dim_artists_first(catalog))
+
+
+def join_artist_names(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The lookup of :func:`song_artist_lookup` from the two dimensions themselves."""
+    names = artists.select("artist_id", "name").checkpoint(eager=True)
+    return songs.join(names, "artist_id").select("song_id", "artist_id", "title", "name", "duration")
 
 
 def best_match_lookup(catalog: DataFrame) -> DataFrame:
     """One row per (title, name, duration): the smallest matching song id and its artist."""
-    lookup = song_artist_lookup(catalog)
+    return best_matches(song_artist_lookup(catalog))
+
+
+def best_matches(lookup: DataFrame) -> DataFrame:
     best = lookup.groupBy("title", "name", "duration").agg(F.min(F.struct("song_id", "artist_id")).alias("m"))
     return best.select("title", "name", "duration", "m.song_id", "m.artist_id")
 
@@ -220,7 +227,12 @@ def accepted_plays(log: DataFrame) -> DataFrame:
 
 
 def songplays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Accepted plays with the single best catalogue match, not yet numbered.
+    """Accepted plays with the single best catalogue match, not yet numbered."""
+    return match_plays(log, song_artist_lookup(catalog))
+
+
+def match_plays(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Accepted plays with the best match in ``lookup`` (songs joined to artist names).
 
     The lookup (catalogue-sized, far smaller than the plays) is checkpointed first, so
     the join reads both sides straight from their own shuffles. Adaptive execution can
@@ -229,7 +241,7 @@ def songplays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
     lookup side is still the output of its aggregation.
     """
     p = accepted_plays(log)
-    best = best_match_lookup(catalog).checkpoint(eager=True)
+    best = best_matches(lookup).checkpoint(eager=True)
     cond = (p.song == best.title) & (p.artist == best.name) & (p.length == best.duration)
     return p.join(best, cond, "left").select(*LOOKUP_ORDER, "location", "userAgent", "song_id", "artist_id")
 

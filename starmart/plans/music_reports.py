@@ -179,12 +179,19 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return music.songplays_rows(read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog"))
 
 
+def _plays(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows without their catalogue match, for reports that only count plays and listeners."""
+    p = music.accepted_plays(read_table(spark, root, "listen_log"))
+    return p.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
+                    F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+
+
 def run_top_users_by_level(spark: SparkSession, root: str, level: str = "paid") -> DataFrame:
-    return top_users_by_level(_fact(spark, root), level)
+    return top_users_by_level(_plays(spark, root), level)
 
 
 def run_user_agent_platforms(spark: SparkSession, root: str) -> DataFrame:
-    return user_agent_platforms(_fact(spark, root))
+    return user_agent_platforms(_plays(spark, root))
 
 
 def run_top_songs_by_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -196,19 +203,19 @@ def run_top_artists_by_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_plays_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_hour_of_day(_fact(spark, root))
+    return plays_by_hour_of_day(_plays(spark, root))
 
 
 def run_plays_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_weekday(_fact(spark, root))
+    return plays_by_weekday(_plays(spark, root))
 
 
 def run_daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
-    return daily_active_listeners(_fact(spark, root))
+    return daily_active_listeners(_plays(spark, root))
 
 
 def run_level_share_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return level_share_by_day(_fact(spark, root))
+    return level_share_by_day(_plays(spark, root))
 
 
 def run_catalog_match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from starmart.operators.quality import (
     raise_on_failure,
 )
 from starmart.operators.loads import load_mode, pick_first_and_last, pick_per_key
-from starmart.operators.runs import RunClaims
+from starmart.operators.runs import run_lock
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
@@ -95,9 +95,11 @@ def row_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     tables["time"].append(new_times)
 
     _, rejected = music.log_constraint_split(log)
-    quarantine.append(rejected)
+    quarantine.append(rejected.where(F.col("ts").isNull() | F.col("userId").isNull()))  # a missing session alone is no reason here
 
-    append_songplays(tables["songplays"], music.songplays_matched(log, catalog))
+    # The stored songs and artists count, so plays of a later load also match earlier catalogue batches.
+    stored_lookup = music.join_artist_names(tables["songs"].read(), tables["artists"].read())
+    append_songplays(tables["songplays"], music.match_plays(log, stored_lookup))
 
     out_tables = {name: t.read() for name, t in tables.items()}
     out_tables["users"] = out_tables["users"].select(*[f.name for f in ROW_TABLES["users"].schema.fields])
@@ -172,14 +174,14 @@ def day_file(run_date: dt.date) -> str:
 def stage_log_day_slice(spark: SparkSession, log: DataFrame, run_date: dt.date, staging: str) -> DataFrame:
     """Stage the log file of ``run_date`` into the ``run_date`` partition of ``staging``.
 
-    Only that partition is replaced (dynamic partition overwrite), so rerunning a date
-    leaves one copy and other dates stay as they are.
+    Only that partition's folder is overwritten, also when the file has no rows any more, so rerunning a
+    date leaves one copy and other dates stay as they are.
     """
     rows = log.where(F.col("source_file") == day_file(run_date))
-    typed = music.stage_log(rows).withColumn("run_date", F.lit(run_date).cast("date"))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(staging))
-    return spark.read.schema(typed.schema).parquet(staging).where(F.col("run_date") == F.lit(run_date).cast("date"))
+    typed = music.stage_log(rows)
+    folder = f"{staging}/run_date={run_date.isoformat()}"
+    typed.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(typed.schema).parquet(folder).withColumn("run_date", F.lit(run_date).cast("date"))
 
 
 def expectation_report(spark: SparkSession, fact: DataFrame, users: DataFrame, songs: DataFrame,
@@ -199,16 +201,12 @@ def hourly_star_refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     """Scheduled run for ``run_date``: stage its slice, replace the fact, reload dimensions, check.
 
     Returns the written fact and the check report; raises after writing the report
-    when any check fails. A retried run rewrites the same tables. Runs of one date
-    exclude each other through a claims table under ``out``.
+    when any check fails. A retried run rewrites the same tables. All dates write the same
+    tables, so one run at a time holds the lock file under ``out``.
     """
     mode = load_mode(dimension_mode)
-    claims = RunClaims(spark, f"{out}/_runs")
-    run_id = claims.claim(run_date.isoformat())
-    try:
+    with run_lock(spark, f"{out}/_running"):
         return _refresh(spark, log, catalog, run_date, out, mode)
-    finally:
-        claims.release(run_date.isoformat(), run_id)
 
 
 def _refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame, run_date: dt.date, out: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = ("listen_log", "song_catalog", "session_events", "arrivals",
@@ -11,3 +12,8 @@ INPUT_TABLES = ("listen_log", "song_catalog", "session_events", "arrivals",
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``root`` (``{root}/{name}.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because the path does not exist yet; any other failure must be raised."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -10,6 +10,7 @@ are exact: the state is the set of (hour, listener) pairs, kept on shared storag
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from starmart.functions.columns import epoch_ms_to_timestamp
 from starmart.plans import music
 from starmart.streaming.batch_log import BatchLog
 from starmart.streaming.star_refresh import LOG_JSON_DDL
+from starmart.sources.tables import is_missing
 
 CONTRIBUTION_DDL = "window_start timestamp_ntz, listener string, plays bigint, day date, batch_id bigint"
 RESULT_DDL = "window_start timestamp_ntz, plays bigint, listeners bigint, day date"
@@ -66,7 +68,9 @@ class HourlyPlays:
     def result(self) -> DataFrame:
         try:
             df = self.spark.read.schema(StructType.fromDDL(RESULT_DDL)).parquet(self.result_path)
-        except Exception:  # no batch written yet
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             df = self.spark.createDataFrame([], StructType.fromDDL(RESULT_DDL))
         return df.select("window_start", "plays", "listeners")
 

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmart.operators.keys import dense_sequence, sort_key
 from starmart.operators.loads import pick_first_and_last, pick_per_key
 from starmart.plans import music
 from starmart.streaming.batch_log import BatchLog
 
 LOG_JSON_DDL = music.LOG_JSON_DDL
 
-_BATCH_BITS = 42  # ids: batch id above bit 42, Spark's per-batch unique id below
+_BATCH_BITS = 40  # ids: batch id above bit 40, the row's number in its batch below
 
 
 def _user_events(log: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ class StarRefresh:
         p = music.accepted_plays(batch)
         cond = (p.song == lookup.title) & (p.artist == lookup.name) & (p.length == lookup.duration)
         matched = p.join(lookup, cond, "left")
-        ids = (F.lit(batch_id).cast("long") * F.lit(1 << _BATCH_BITS)) + F.monotonically_increasing_id()
-        fact = matched.select(ids.alias("songplay_id"), F.col("ts").alias("start_time"),
+        numbered = dense_sequence(matched, sort_key(["ts", "sessionId", "itemInSession"]), "songplay_id", batch_id << _BATCH_BITS)
+        fact = numbered.select("songplay_id", F.col("ts").alias("start_time"),
                               F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
                               F.col("sessionId").alias("session_id"), "location",
                               F.col("userAgent").alias("user_agent"))

@@ -185,17 +185,31 @@ def test_upsert_columns_inserts_new_keys_and_updates_only_listed_columns(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
-def test_run_claims_allow_one_run_per_key(spark, scratch):
-    from starmart.operators.runs import RunClaims, RunInProgress
-    claims = RunClaims(spark, f"{scratch}/runs")
-    first = claims.claim("2025-11-15")
-    with pytest.raises(RunInProgress):
-        claims.claim("2025-11-15")
-    other = claims.claim("2025-11-16")  # another key is free
-    claims.release("2025-11-15", first)
-    again = claims.claim("2025-11-15")
-    claims.release("2025-11-15", again)
-    claims.release("2025-11-16", other)
-    stale = RunClaims(spark, f"{scratch}/runs2", expiry_seconds=0)
-    stale.claim("k")  # never released, as after a crash
-    stale.claim("k")  # the old claim has expired
+def test_run_lock_admits_one_run_at_a_time(spark, scratch):
+    from starmart.operators.runs import RunInProgress, run_lock
+    path = f"{scratch}/star/_running"
+    with run_lock(spark, path):
+        with pytest.raises(RunInProgress), run_lock(spark, path):
+            pass
+        with pytest.raises(RunInProgress), run_lock(spark, path):  # a refused run leaves the lock in place
+            pass
+    with pytest.raises(KeyError), run_lock(spark, path):
+        raise KeyError("a failed run frees the lock")
+    with run_lock(spark, path):
+        pass
+
+
+def test_failed_read_keeps_the_stored_rows(spark, scratch, monkeypatch):
+    from pyspark.errors import AnalysisException
+
+    from starmart.operators.tables import VersionedTable
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.replace(spark.range(3))
+    with monkeypatch.context() as m:
+        def fail(*_):
+            raise AnalysisException("the store cannot be read just now")
+        m.setattr(type(spark.read), "parquet", fail)
+        with pytest.raises(AnalysisException):
+            table.append(spark.range(3, 4))
+    table.append(spark.range(3, 4))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3]

@@ -35,7 +35,8 @@ def test_row_star_load_twice_keeps_dimensions_and_continues_ids(spark, scratch,
     assert _rows(first["users"]) == _rows(music.dim_users_latest(log))
     assert _rows(first["time"]) == _rows(music.dim_time_millis(log))
     n = first["songplays"].count()
-    assert first["quarantine"].count() == music.log_constraint_split(log)[1].count()
+    assert first["quarantine"].where("ts is not null and userId is not null").count() == 0
+    assert first["quarantine"].count() + n == music.plays(log).count()
 
     second = star_jobs.row_star_load(spark, log, catalog, scratch)
     for name in ("songs", "artists", "users", "time"):
@@ -185,3 +186,19 @@ def test_songplays_partitioned_ids_are_stored_once(spark):
     assert _rows(fact, ["songplay_id"]) == _rows(music.songplays_partitioned_rows(log, catalog))
     ids = [r.songplay_id for r in fact.collect()]
     assert len(ids) == len(set(ids)) and None not in ids
+
+
+def test_later_load_matches_stored_songs(spark, scratch, odd_inputs):
+    log, catalog = odd_inputs
+    star_jobs.row_star_load(spark, log.where("false"), catalog, scratch)
+    later = star_jobs.row_star_load(spark, log, catalog.where("false"), scratch)
+    assert _rows(later["songplays"]) == _rows(music.songplays_lookup(log, catalog))
+
+
+def test_restaging_an_empty_day_leaves_no_old_rows(spark, scratch, odd_inputs):
+    log, _ = odd_inputs
+    day, next_day = dt.date(2025, 11, 15), dt.date(2025, 11, 16)
+    kept = star_jobs.stage_log_day_slice(spark, log, next_day, scratch + "/s").count()
+    assert star_jobs.stage_log_day_slice(spark, log, day, scratch + "/s").count() > 0
+    assert star_jobs.stage_log_day_slice(spark, log.where("false"), day, scratch + "/s").count() == 0
+    assert spark.read.parquet(scratch + "/s").count() == kept

@@ -133,3 +133,18 @@ def test_batch_log_compaction_reads_snapshot_plus_later_batches(spark, scratch):
     assert sorted(r.v for r in rows.select("v").distinct().collect()) == before
     log.write(spark.createDataFrame([(9,)], "v int"), 3)
     assert 9 in {r.v for r in log.read().collect()}
+
+
+def test_ids_stay_unique_with_many_tasks_per_batch(spark, scratch):
+    from starmart.streaming.star_refresh import StarRefresh
+    plays = spark.range(0, 1200, 1, 600).selectExpr(
+        "cast(null as string) artist", "'s' song", "1.0D length", "'NextSong' page", "id ts", "'u' userId", "id sessionId", "0L itemInSession",
+        "'free' level", "'A' firstName", "'B' lastName", "'F' gender", "'L' location", "'a' userAgent")
+    catalog = spark.createDataFrame([], "song_id string, num_songs long, title string, duration double, year long, artist_id string, artist_name string, "
+                                        "artist_location string, artist_latitude double, artist_longitude double, source_file string")
+    star = StarRefresh(spark, scratch)
+    star.write_static(catalog)
+    star.process(plays, 0)
+    star.process(plays, 1)
+    fact = star.tables()["songplays"]
+    assert fact.count() == fact.select("songplay_id").distinct().count() == 2400
