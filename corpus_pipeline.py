@@ -72,6 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_path(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{number}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{number}")
     return docs
