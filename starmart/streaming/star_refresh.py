@@ -22,9 +22,11 @@ from pyspark.sql.types import StructType
 from starmart.operators.keys import dense_sequence, sort_key
 from starmart.operators.loads import pick_first_and_last, pick_per_key
 from starmart.plans import music
+from starmart.schemas import ROW_TABLES
 from starmart.streaming.batch_log import BatchLog
 
 LOG_JSON_DDL = music.LOG_JSON_DDL
+LOOKUP_DDL = "title string, name string, duration double, song_id string, artist_id string"
 
 _BATCH_BITS = 40  # ids: batch id above bit 40, the row's number in its batch below
 
@@ -95,7 +97,7 @@ class StarRefresh:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        lookup = self.spark.read.parquet(f"{self.out}/lookup")
+        lookup = self.spark.read.schema(LOOKUP_DDL).parquet(f"{self.out}/lookup")
         p = music.accepted_plays(batch)
         cond = (p.song == lookup.title) & (p.artist == lookup.name) & (p.length == lookup.duration)
         matched = p.join(lookup, cond, "left")
@@ -117,8 +119,8 @@ class StarRefresh:
         return {
             "songplays": self.fact.read().drop("batch_id"),
             "users": reduce_users(self.users.read()),
-            "songs": self.spark.read.parquet(f"{self.out}/songs"),
-            "artists": self.spark.read.parquet(f"{self.out}/artists"),
+            "songs": self.spark.read.schema(ROW_TABLES["songs"].schema).parquet(f"{self.out}/songs"),
+            "artists": self.spark.read.schema(ROW_TABLES["artists"].schema).parquet(f"{self.out}/artists"),
             "time": self.time.read().drop("batch_id").distinct(),
         }
 
