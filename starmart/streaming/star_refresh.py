@@ -26,7 +26,7 @@ from starmart.schemas import ROW_TABLES
 from starmart.streaming.batch_log import BatchLog
 
 LOG_JSON_DDL = music.LOG_JSON_DDL
-LOOKUP_DDL = "title string, name string, duration double, song_id string, artist_id string"
+LOOKUP_DDL = "title string, name string, duration decimal(18,5), song_id string, artist_id string"
 
 _BATCH_BITS = 40  # ids: batch id above bit 40, the row's number in its batch below
 

@@ -138,7 +138,7 @@ def test_batch_log_compaction_reads_snapshot_plus_later_batches(spark, scratch):
 def test_ids_stay_unique_with_many_tasks_per_batch(spark, scratch):
     from starmart.streaming.star_refresh import StarRefresh
     plays = spark.range(0, 1200, 1, 600).selectExpr(
-        "cast(null as string) artist", "'s' song", "1.0D length", "'NextSong' page", "id ts", "'u' userId", "id sessionId", "0L itemInSession",
+        "cast(null as string) artist", "'s' song", "1.0D length", "'NextSong' page", "id ts", "'7' userId", "id sessionId", "0L itemInSession",
         "'free' level", "'A' firstName", "'B' lastName", "'F' gender", "'L' location", "'a' userAgent",
         "'Logged In' auth", "'PUT' method", "1.0D registration", "200L status")
     catalog = spark.createDataFrame([], "song_id string, num_songs long, title string, duration double, year long, artist_id string, artist_name string, "
