@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
@@ -33,5 +34,18 @@ def save_bucketed(df: DataFrame, table: str, buckets: int, by: str, sort_by: Seq
     df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(*sort_by).saveAsTable(table)
 
 
+def create_table(spark: SparkSession, table: str, schema: StructType, buckets: int = 0, by: str = "",
+                 sort_by: Sequence[str] = ()) -> None:
+    """Create ``table`` empty, in place of an earlier one; with ``buckets``, bucketed on ``by`` and sorted within them."""
+    layout = f"CLUSTERED BY ({by}) SORTED BY ({', '.join(sort_by)}) INTO {buckets} BUCKETS" if buckets else ""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout}")
+
+
+def append_by_position(df: DataFrame, table: str) -> None:
+    """Append ``df`` to ``table``, first column to first column whatever their names."""
+    df.write.insertInto(table)
+
+
 def save_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)

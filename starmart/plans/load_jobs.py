@@ -9,7 +9,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.layout import create_database, save_bucketed, save_table, write_query_table
+from starmart.operators.layout import (
+    append_by_position,
+    create_database,
+    create_table,
+    save_bucketed,
+    save_table,
+    write_query_table,
+)
 from starmart.operators.loads import load_mode
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music, session_tables
@@ -209,7 +216,7 @@ def warehouse_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame,
                         location: str, buckets: int | None = None) -> DataFrame:
     """Stage both sources into typed tables, then fill the warehouse star with set-based loads.
 
-    Staging is replaced on every run. The fact, songs and artists are bucketed on
+    Staging is replaced on every run; the star's tables are created anew and filled by position. The fact, songs and artists are bucketed on
     artist_id and sorted (fact by start_time), so joins on artist read matching
     buckets without a shuffle; time has one row per second of any staged event.
     Returns the fact read back from its table.
@@ -220,16 +227,19 @@ def warehouse_star_load(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     save_table(music.stage_catalog(catalog), f"{database}.staging_songs")
     events = spark.table(f"{database}.staging_events")
     songs = spark.table(f"{database}.staging_songs")
-    save_bucketed(music.songplays_all_pages_of_staged(events, songs), f"{database}.songplays", buckets,
-                  "artist_id", ["start_time"])
-    save_bucketed(songs.where(F.col("song_id").isNotNull())
-                  .select("song_id", "title", "artist_id", "year", "duration").distinct(),
-                  f"{database}.songs", buckets, "artist_id", ["song_id"])
-    save_bucketed(music.artists_of_staged(songs).distinct(), f"{database}.artists", buckets, "artist_id",
-                  ["artist_id"])
-    save_table(music.users_distinct_of_events(events), f"{database}.users")
     seconds = events.where(F.col("ts").isNotNull()).select(music.epoch_ms_to_second("ts").alias("start_time"))
-    save_table(music.time_of_seconds(seconds.distinct()), f"{database}.time")
+    star = {
+        "songplays": (music.songplays_all_pages_of_staged(events, songs), "start_time"),
+        "songs": (songs.where(F.col("song_id").isNotNull())
+                  .select("song_id", "title", "artist_id", "year", "duration").distinct(), "song_id"),
+        "artists": (music.artists_of_staged(songs).distinct(), "artist_id"),
+        "users": (music.users_distinct_of_events(events), None),
+        "time": (music.time_of_seconds(seconds.distinct()), None),
+    }
+    for name, (rows, order) in star.items():
+        table = f"{database}.{name}"
+        create_table(spark, table, rows.schema, buckets if order else 0, "artist_id", [order] if order else [])
+        append_by_position(rows, table)
     return spark.table(f"{database}.songplays")
 
 

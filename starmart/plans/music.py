@@ -278,9 +278,14 @@ def songplays_all_pages(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFrame:
     """:func:`songplays_all_pages` over staged events and staged catalogue records."""
-    events = events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull())
-    cat = cat.select("title", "artist_name", "duration", "song_id", "artist_id")
-    cond = ((events.song == cat.title) & (events.artist == cat.artist_name)
+    # Events without a song match nothing. A key of their own spreads them over tasks; as nulls they would share one.
+    no_song = F.col("song").isNull() | F.col("artist").isNull() | F.col("length").isNull()
+    own_key = F.xxhash64("ts", "userId", "sessionId", "itemInSession")
+    events = events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull()).withColumn(
+        "event_key", F.when(no_song, own_key).otherwise(F.xxhash64("song", "artist", whole_seconds(F.col("length")))))
+    cat = cat.select("title", "artist_name", "duration", "song_id", "artist_id",
+                     F.xxhash64("title", "artist_name", whole_seconds(F.col("duration"))).alias("record_key"))
+    cond = ((events.event_key == cat.record_key) & (events.song == cat.title) & (events.artist == cat.artist_name)
             & (whole_seconds(events.length) == whole_seconds(cat.duration)))
     joined = events.join(cat, cond, "left")
     rows = joined.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id",
@@ -361,7 +366,9 @@ def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:
 
 def duplicate_event_report(log: DataFrame) -> DataFrame:
     """Per daily file: rows, distinct rows (nulls equal) and repeated lines."""
-    per_row = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n"))
+    # A digest of the whole row stands for it, so only files and digests are shuffled.
+    row = F.unhex(F.sha2(F.to_json(F.struct(*log.columns), {"ignoreNullFields": "false"}), 256))
+    per_row = log.groupBy("source_file", row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
     report = per_row.groupBy("source_file").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return report.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
@@ -416,14 +423,6 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "song_catalog")
 
 
-def run_stage_log_typed(spark: SparkSession, root: str) -> DataFrame:
-    return stage_log(_log(spark, root))
-
-
-def run_stage_catalog_typed(spark: SparkSession, root: str) -> DataFrame:
-    return stage_catalog(_catalog(spark, root))
-
-
 def run_dim_songs_first(spark: SparkSession, root: str) -> DataFrame:
     return dim_songs_first(_catalog(spark, root))
 
@@ -482,8 +481,3 @@ def run_catalog_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def run_duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_event_report(_log(spark, root))
-
-
-def run_log_constraint_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected plays with reasons (the accepted side feeds the facts)."""
-    return log_constraint_split(_log(spark, root))[1]

@@ -8,6 +8,7 @@ read back from what was written, never the in-memory plan.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,11 @@ from starmart.operators.tables import VersionedTable
 from starmart.plans import music
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
 from starmart.session import work_path
-from starmart.sources.files import write_parquet
+from starmart.sources.files import replace_parquet, write_parquet
 from starmart.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Users keep the event time of the play their level came from, so a late batch
 # holding an older level never overwrites a newer one.
 USERS_STORED_DDL = ("user_id int, first_name string, last_name string, gender string, level string, "
@@ -117,6 +120,18 @@ def append_songplays(stored: VersionedTable, matched: DataFrame) -> DataFrame:
     return stored.read()
 
 
+def quarantine_plays(log: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the plays that meet the fact's constraints to ``accepted_plays``, the others with reasons to ``quarantine``.
+
+    Both replace what ``out`` held. Returns them read back, and ``counts``: the rows of each table.
+    """
+    accepted, rejected = music.log_constraint_split(log)
+    tables = {"accepted_plays": replace_parquet(accepted, f"{out}/accepted_plays"),
+              "quarantine": replace_parquet(rejected, f"{out}/quarantine")}
+    rows = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, t in tables.items()]
+    return tables | {"counts": rows[0].unionByName(rows[1])}
+
+
 # --------------------------------------------------------------------------- lake star
 
 def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str,
@@ -253,6 +268,24 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
 
 
+def run_stage_log_typed(spark: SparkSession, root: str) -> DataFrame:
+    """The staging table of log lines, replaced and read back."""
+    return replace_parquet(music.stage_log(read_table(spark, root, "listen_log")), work_path(spark, "staging_events"))
+
+
+def run_stage_catalog_typed(spark: SparkSession, root: str) -> DataFrame:
+    """The staging table of catalogue records, replaced and read back."""
+    return replace_parquet(music.stage_catalog(read_table(spark, root, "song_catalog")), work_path(spark, "staging_songs"))
+
+
+def run_log_constraint_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine as written: rejected plays with their reasons."""
+    tables = quarantine_plays(read_table(spark, root, "listen_log"), work_path(spark, "constraints"))
+    for row in tables["counts"].collect():  # one row per table
+        logger.info("%s: %d plays", row["table_name"], row["rows"])
+    return tables["quarantine"]
+
+
 def run_row_star_load(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
     return row_star_load(spark, log, catalog, work_path(spark, "row_star"))["songplays"]

@@ -8,6 +8,7 @@ grows with the data and is joined with the plan adaptive execution picks at run
 
 from __future__ import annotations
 
+import logging
 import warnings
 from collections.abc import Sequence
 
@@ -18,8 +19,11 @@ from starmart.functions.columns import sas_days_to_date, to_date_or_null, two_di
 from starmart.operators.keys import dense_sequence, sort_key
 from starmart.operators.quality import key_checks
 from starmart.sources.labels import code_label_lookup
-from starmart.sources.sas import align_columns
-from starmart.sources.tables import read_table
+from starmart.session import work_path
+from starmart.sources.files import replace_parquet
+from starmart.sources.tables import align_columns, read_table
+
+logger = logging.getLogger(__name__)
 
 # The 28 columns every monthly arrival file carries, in file order.
 ARRIVAL_COLUMNS = [
@@ -150,6 +154,9 @@ def tourist_entries(clean: DataFrame, ports: DataFrame, port_temp: DataFrame, di
     named = clean.join(port_names(ports), clean.i94port == F.col("port_code"), "left").drop("port_code")
     ids = port_temp.groupBy(F.upper(F.trim("city")).alias("t_name"), F.col("month_of_year").alias("t_month")) \
         .agg(F.min("city_temp_id").alias("city_temp_id"))
+    # At most twelve rows for each name of the port list remain, so every task can hold them.
+    cities = ports.select(F.upper(F.trim("port_name")).alias("t_name"))
+    ids = F.broadcast(ids.join(F.broadcast(cities), "t_name", "left_semi"))
     month = two_digit_month("arrdate")
     joined = named.join(ids, (F.col("port_name") == F.col("t_name")) & (month == F.col("t_month")), "left")
     out = joined.select("cicid", F.col("arrdate").alias("arrival_date"), F.col("depdate").alias("departure_date"),
@@ -269,6 +276,10 @@ def run_arrival_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_arrivals_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """All arrivals on the common columns; the columns in which files differ are written to a report and logged."""
+    drift = arrival_schema_drift(read_table(spark, root, "arrivals"))
+    for row in replace_parquet(drift, work_path(spark, "arrival_columns")).collect():  # one row per monthly file
+        logger.info("%s: %d rows, dropped columns: %s", row["source_file"], row["rows"], row["extra_columns"] or "none")
     return _aligned(spark, root)
 
 
@@ -360,11 +371,9 @@ def run_code_label_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_travel_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Write the travel tables, then report the nine checks on the tables as written."""
-    from starmart.session import work_path
-    tables = write_travel_model(spark, _monthly_frames(spark, root), read_table(spark, root, "city_temperatures"),
-                                read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
-    return travel_quality_checks(tables["port_temperature"], tables["tourist_entries"], tables["travelers"])
+    """Write the travel tables, then report the nine checks on the tables as written, with a warning if any fails."""
+    return travel_model_build(spark, _monthly_frames(spark, root), read_table(spark, root, "city_temperatures"),
+                              read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))[1]
 
 
 def write_travel_model(spark: SparkSession, arrivals: Sequence[DataFrame], temps: DataFrame, ports: DataFrame,
@@ -421,7 +430,6 @@ def _monthly_frames(spark: SparkSession, root: str) -> list[DataFrame]:
 
 
 def run_travel_model_build(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.session import work_path
     entries, _ = travel_model_build(spark, _monthly_frames(spark, root), read_table(spark, root, "city_temperatures"),
                                     read_table(spark, root, "port_codes"), work_path(spark, "travel_model"))
     return entries

@@ -57,16 +57,17 @@ _NO_NULL_MARKER = "\u0000"
 
 def scan_csv_tree(spark: SparkSession, root: str, schema: StructType | str, sep: str = ",",
                   with_file: str | None = "source_file", relative_to: str | None = None,
-                  blank_is_null: bool = False) -> DataFrame:
+                  blank_is_null: bool = False, line_breaks: bool = True) -> DataFrame:
     """Every ``*.csv`` under ``root`` with a header row, fields as text, quotes honoured.
 
-    Empty fields read as ``''`` unless ``blank_is_null``.
+    Empty fields read as ``''`` unless ``blank_is_null``. Quoted fields may hold line breaks, so one task reads a
+    whole file; pass ``line_breaks=False`` to split very large files whose fields have none.
     """
     df = (spark.read.schema(schema)
           .option("nullValue", "" if blank_is_null else _NO_NULL_MARKER)
           .option("header", "true").option("sep", sep)
           .option("quote", '"').option("escape", '"')
-          .option("multiLine", "false")
+          .option("multiLine", str(line_breaks).lower())
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
           .option("emptyValue", "")
@@ -141,3 +142,9 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def replace_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it read back."""
+    write_parquet(df, path)
+    return scan_parquet(df.sparkSession, path, df.schema)

@@ -2,7 +2,8 @@
 
 A block starts at a ``value NAME`` line and ends at the first ``;`` after it, either
 on its last pair's line or on a line of its own. Comments ``/* ... */`` are removed
-before pairs are read, so a comment such as ``1 = Business`` never becomes a pair.
+before pairs are read, so a comment such as ``1 = Business`` never becomes a pair,
+also when it spans lines.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ def code_label_lookup(lines: DataFrame, line_no: str = "line_no", line: str = "l
     """Lines of a dictionary (numbered) to ``(format, code, label, name)`` rows.
 
     ``format`` drops a leading ``$``; ``name`` is the label up to its first comma.
-    The input is a fixed code list, so ordering its lines in one window is cheap.
+    The input is a fixed code list, so joining its lines to one text and ordering them in one window is cheap.
     """
-    body = F.regexp_replace(F.col(line), r"/\*.*?\*/", "")
-    staged = lines.select(F.col(line_no).alias("n"), body.alias("body"))
+    numbered = F.array_sort(F.collect_list(F.struct(F.col(line_no).alias("n"), F.col(line).alias("line"))))
+    text = lines.agg(F.array_join(F.transform(numbered, lambda x: x["line"]), "\n").alias("text"))
+    body = F.regexp_replace("text", r"(?s)/\*.*?\*/", "")
+    staged = text.select(F.posexplode(F.split(body, "\n")).alias("n", "body"))
     is_value = staged.body.rlike(_VALUE)
     ends = F.instr(F.regexp_replace("body", _PAIR, ""), ";") > 0
     w = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)

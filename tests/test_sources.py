@@ -7,7 +7,7 @@ import pytest
 from starmart.sources.files import scan_csv_tree, scan_json_paths, scan_json_tree, write_csv_quoted
 from starmart.sources.jdbc import read_jdbc_ranges, write_jdbc
 from starmart.sources.labels import code_label_lookup, read_dictionary_lines
-from starmart.sources.sas import align_columns
+from starmart.sources.tables import align_columns
 
 
 def _write(path, text):
@@ -75,6 +75,20 @@ def test_dictionary_text_to_lookup(spark, scratch):
     ]
 
 
+def test_comment_over_several_lines_holds_no_pairs(spark):
+    lines = ["value codes", " 1 = 'One' /* 2 = 'Not a code'", " 3 = 'Nor this' ;", "value other */ 4 = 'Four'", " ;"]
+    numbered = spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string")
+    got = sorted(tuple(r) for r in code_label_lookup(numbered).collect())
+    assert got == [("codes", "1", "One", "One"), ("codes", "4", "Four", "Four")]
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark, scratch):
+    rows = [("one\ntwo", "a"), ("say \"hi\",\nthen go", "b"), ("", "c")]
+    write_csv_quoted(spark.createDataFrame(rows, "note string, id string"), f"{scratch}/notes")
+    back = scan_csv_tree(spark, f"{scratch}/notes", "note string, id string", with_file=None)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
 def test_align_columns_drops_surplus_and_rejects_missing(spark):
     a = spark.createDataFrame([(1, "x", 9.0)], "id int, name string, extra double")
     b = spark.createDataFrame([("y", 2)], "name string, id int")

@@ -6,7 +6,9 @@ import io
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starmart.operators.layout import append_by_position, create_database, create_table
 from starmart.operators.quality import QualityCheckError
 from starmart.operators.tables import VersionedTable
 from starmart.plans import load_jobs, music, star_jobs
@@ -202,3 +204,70 @@ def test_restaging_an_empty_day_leaves_no_old_rows(spark, scratch, odd_inputs):
     assert star_jobs.stage_log_day_slice(spark, log, day, scratch + "/s").count() > 0
     assert star_jobs.stage_log_day_slice(spark, log.where("false"), day, scratch + "/s").count() == 0
     assert spark.read.parquet(scratch + "/s").count() == kept
+
+
+# Made-up plays and records for the tests below.
+LOG_ROW = {"artist": "Band", "song": "Song", "length": 200.4, "page": "NextSong", "ts": 1763164800123, "userId": "7",
+           "sessionId": 5, "itemInSession": 1, "level": "free", "firstName": "Ann", "lastName": "Lee", "gender": "F",
+           "location": "Here", "userAgent": "agent", "auth": "Logged In", "method": "PUT", "registration": 1.0,
+           "status": 200, "source_file": "log_data/2025/11/2025-11-15-events.json"}
+RECORD = ("S1", 1, "A1", None, None, "Town", "Band", "Song", 199.6, 2001, "song_data/A/A/A/S1.json")
+
+
+def _made_up(spark, *changes):
+    log = spark.createDataFrame([{**LOG_ROW, **c} for c in changes], music.LOG_JSON_DDL + ", source_file string")
+    return log, spark.createDataFrame([RECORD], music.CATALOG_JSON_DDL + ", source_file string")
+
+
+def _database(scratch):
+    return "t_" + scratch.rsplit("-", 1)[-1].lower()
+
+
+def test_quarantine_holds_reasons_and_both_sides_are_counted(spark, scratch):
+    log, _ = _made_up(spark, {}, {"ts": None, "userId": ""}, {"sessionId": None}, {"page": "Home", "ts": None})
+    for _ in range(2):  # a rerun replaces both tables
+        tables = star_jobs.quarantine_plays(log, scratch)
+        assert _rows(tables["quarantine"].select("user_text", "reasons")) == [("", "null_ts,null_user"), ("7", "null_session")]
+        assert _rows(tables["counts"]) == [("accepted_plays", 1), ("quarantine", 2)]
+
+
+def test_warehouse_load_fills_every_table(spark, scratch):
+    log, catalog = _made_up(spark, {}, {}, {"page": "Home", "song": None, "artist": None, "length": None, "ts": 1763164801000},
+                            {"userId": "", "ts": 1763164802000})
+    db = _database(scratch)
+    for _ in range(2):  # a rerun leaves one copy
+        fact = load_jobs.warehouse_star_load(spark, log, catalog, db, scratch, buckets=3)
+        assert _rows(fact) == [
+            (0, 1763164800123, 7, "free", "S1", "A1", 5, "Here", "agent"),
+            (1, 1763164801000, 7, "free", None, None, 5, "Here", "agent")]
+    counts = {t: spark.table(f"{db}.{t}").count() for t in ("staging_events", "staging_songs", "users", "songs", "artists", "time")}
+    assert counts == {"staging_events": 4, "staging_songs": 1, "users": 1, "songs": 1, "artists": 1, "time": 3}
+    layout = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {db}.songplays").collect()}
+    assert layout["Num Buckets"] == "3" and layout["Bucket Columns"] == "[`artist_id`]"
+
+
+def test_append_by_position_ignores_names_and_keeps_rows(spark, scratch):
+    db = _database(scratch)
+    create_database(spark, db, scratch)
+    create_table(spark, f"{db}.pairs", StructType.fromDDL("a int, b string"))
+    append_by_position(spark.createDataFrame([(1, "x")], "a int, b string"), f"{db}.pairs")
+    append_by_position(spark.createDataFrame([(2, "y")], "b int, a string"), f"{db}.pairs")
+    assert _rows(spark.table(f"{db}.pairs")) == [(1, "x"), (2, "y")]
+
+
+def test_reset_leaves_empty_tables(spark, scratch):
+    log, catalog = _made_up(spark, {}, {"userId": "8"})
+    report = load_jobs.star_tables_reset(spark, log, catalog, _database(scratch), scratch)
+    assert _rows(report.select("table_name", "rows_loaded", "rows_after_reset")) == [
+        ("artists", 1, 0), ("songplays", 2, 0), ("songs", 1, 0), ("time", 1, 0), ("users", 2, 0)]
+
+
+def test_whole_second_match_and_plays_without_song(spark):
+    log, catalog = _made_up(spark, {"length": 200.4}, {"length": 200.6, "ts": 1763164800124}, {"song": None, "ts": 1763164800125})
+    got = _rows(music.songplays_all_pages(log, catalog).select("start_time", "song_id"))
+    assert got == [(1763164800123, "S1"), (1763164800124, None), (1763164800125, None)]
+
+
+def test_repeated_lines_are_counted_with_nulls_equal(spark):
+    log, _ = _made_up(spark, {"song": None}, {"song": None}, {"song": ""}, {"song": "null"})
+    assert _rows(music.duplicate_event_report(log)) == [(LOG_ROW["source_file"], 4, 3, 1)]
