@@ -43,10 +43,11 @@ def pack_ids(ids: np.ndarray) -> tuple[int, bytes]:
 def train_dictionary(documents: DataFrame, model: str) -> bytes:
     """A zstandard dictionary from serialized ids of a bounded sample, chosen by a hash of the id.
 
-    Too few samples for training give a dictionary of their plain content; no text, an empty one.
+    The hash passes about twice the rows that are needed, so tasks send no more than the sample to the driver,
+    whatever the number of documents. Too few samples for training give a dictionary of their plain content; no text, an empty one.
     """
-    sample = (documents.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-              .select(F.substring("text", 1, SAMPLE_CHARS)).collect())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents.count()))) < 2 * SAMPLE_DOCUMENTS
+    sample = documents.where(drawn & (F.col("text") != "")).select(F.substring("text", 1, SAMPLE_CHARS)).limit(SAMPLE_DOCUMENTS).collect()
     parts = [pack_ids(np.frombuffer(b, "<u4"))[1] for b in encoder(model).encode(r[0] for r in sample)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
