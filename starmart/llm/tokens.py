@@ -16,7 +16,7 @@ import numpy as np
 MODEL_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Chunks a worker remembers (about 200 bytes each); beyond it the table starts again.
-MAX_REMEMBERED = 1_500_000
+MAX_REMEMBERED = 1_000_000
 _WORD_END = "</w>"
 
 
