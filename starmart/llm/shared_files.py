@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 #: Tasks hand rows to Spark in batches of about this many bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
