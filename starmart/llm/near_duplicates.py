@@ -110,10 +110,11 @@ def _links(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
     owner, column = np.repeat(np.arange(n), sizes)[keep], (np.cumsum(shared) - 1)[column[keep]]
     bits = np.zeros((n, int(shared.sum()) // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (owner, column >> 6), np.left_shift(np.uint64(1), (column & 63).astype(np.uint64)))
+    blocks = np.array_split(bits, bits.nbytes // (1 << 20) + 1)  # so no comparison copies all bits at once
     root, found, compared = np.arange(n), [], np.zeros(n, bool)
 
     def compare(i: int) -> None:
-        common = np.bitwise_count(bits & bits[i]).sum(axis=1, dtype=np.int64)
+        common = np.concatenate([np.bitwise_count(b & bits[i]).sum(axis=1, dtype=np.int64) for b in blocks])
         for j in np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (root != root[i])).tolist():
             if root[i] != root[j]:
                 found.append((names[i], names[j]))
