@@ -52,7 +52,7 @@ def _spans(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(low, len(anchor)))
         at = anchor[low]
         content = mix(hashes.of(low, low + count - 1 + length) + (at - low).astype(np.uint64))
-        parts.append((low + first, count, seeds[at].view(np.int64), content.view(np.int64) >> 32))
+        parts.append((low + first, count, seeds[at].view(np.int64), content.view(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -63,7 +63,7 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_spans(texts: DataFrame, length: int) -> DataFrame:
-    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("content", pa.int32())])
+    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("content", pa.int64())])
 
     def run(batches):
         for batch in batches:
@@ -77,12 +77,12 @@ def _find_spans(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner),
                                                       *(pa.array(c.astype(np.int64)).cast(f.type) for c, f in zip(columns, list(schema)[2:]))], schema=schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, anchor long, content int")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, anchor long, content long")
 
 
 def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """Repeated runs that are settled (``settled``), and single suffixes to sort with their first two tokens."""
-    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("settled", pa.bool_()), ("first", pa.int64()), ("second", pa.int32())])
+    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("settled", pa.bool_()), ("first", pa.int64()), ("second", pa.int64())])
     half = length // 2
 
     def run(batches):
@@ -108,7 +108,6 @@ def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
         extra: dict[int, np.ndarray] = {}
         if owners:
             owner, start, (first, second) = np.concatenate(owners), np.concatenate(starts), np.concatenate(tokens, axis=1).view(np.int64)
-            second = second >> 32
             order = np.lexsort((second, first))
             same = (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)
             met = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
@@ -118,14 +117,14 @@ def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
             keep = np.sort(order[np.concatenate([[True], ~same])])
             take, n = pa.array(owner[keep]), len(keep)
             yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(start[keep], pa.int32()), pa.array(np.ones(n), pa.int32()),
-                                              pa.array(np.zeros(n, bool)), pa.array(first[keep]), pa.array(second[keep], pa.int32())], schema=schema)
+                                              pa.array(np.zeros(n, bool)), pa.array(first[keep]), pa.array(second[keep])], schema=schema)
         rows = []
         for i, places in known:
             for a, n in zip(*(x.tolist() for x in _runs(np.unique(np.concatenate([places, extra.get(i, places[:0])]))))):
                 rows.append((int(keys[i]), part.column(1)[i].as_py(), a, n, True, int(keys[i]), 0))
         yield from in_batches(rows, schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, settled boolean, first long, second int")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, settled boolean, first long, second long")
 
 
 def _sort_suffixes(suffixes: DataFrame) -> DataFrame:

@@ -162,6 +162,14 @@ def test_repeated_strings(documents, nothing, rows):
     assert repeated_strings.remove_repeated_strings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("pair", [(819, 99044), (5352, 91190)])
+def test_strings_that_share_a_line_and_half_a_hash_stay(spark, pair):
+    # Made-up page footers: behind the same 100 bytes, the hashes of these two numbers agree in their upper 32 bits.
+    line = "0080084 all rights reserved, see the terms of use and the privacy notice at the foot of every page".ljust(100, ".")
+    texts = spark.createDataFrame([(i, f"{line}{i:0100d}") for i in pair], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_strings.remove_repeated_strings(texts).collect()] == [0, 0]
+
+
 def test_sentence_spans_keep_the_first(documents, nothing, rows):
     found = {r.doc_id: r for r in sentence_spans.remove_repeats(documents).collect()}
     assert found[1].text == rows[0][1] and found[4].text == rows[3][1] and found[2].text == "" and found[6].text is None
