@@ -3,8 +3,9 @@
 A run is the shortest that starts or ends at a sentence and has ``RUN`` sentences and ``MIN_WORDS`` words; shorter ones
 are everyday phrases. All runs are hashed, and equal hashes meet in one global ordering. The first run by
 document id and place stays; sentences covered by any later one are removed. Sentences end at ``.!?``, commas,
-semicolons and line breaks; longer ones are cut after ``LONGEST`` words, so a repeated passage is found even
-inside one long sentence.
+semicolons, their wide forms and line breaks. Those of more than ``LONGEST`` words are cut after the word with the
+smallest hash of every ``LONGEST`` in a row. Equal passages are thus cut alike wherever in a sentence they start.
+In scripts without spaces between words, such as Chinese, Japanese and Thai, every character counts as a word.
 
 Null and empty texts have no sentences and come back as they are. Rows that repeat both id and text are
 one document: they are treated alike and all stay. Documents shorter than a run stay whole.
@@ -12,6 +13,8 @@ one document: they are treated alike and all stay. Documents shorter than a run
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,21 +26,54 @@ from starmart.sources.tables import read_table
 
 RUN, MIN_WORDS, LONGEST = 3, 15, 10
 _ENDS = np.isin(np.arange(256), list(b".!?,;"))
+_WIDE_ENDS = np.array([ord(c) for c in "。、！？，；．｡､"])
+_WIDE_SPACE = 0x3000
+#: First and last code points of scripts without spaces: Thai and Lao, Tibetan, Burmese, Khmer, kana, Han.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3041, 0x30FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x20000, 0x3FFFF))
+#: By code point below 0x10000: letters and digits of these scripts. Marks belong to the letter before them.
+_ALONE = np.zeros(0x10000, bool)
+for _low, _high in _UNSPACED[:-1]:
+    _ALONE[_low:_high + 1] = [unicodedata.category(chr(c))[0] in "LN" for c in range(_low, _high + 1)]
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word of UTF-8 bytes, and whether a sentence ends with it."""
+    blank, ends = data <= 32, _ENDS[data]
+    alone = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    if len(at):
+        code = (data[at].astype(np.int64) & 15) << 12 | (data[at + 1].astype(np.int64) & 63) << 6 | data[at + 2] & 63
+        alone[at] = _ALONE[code]
+        ends[at[np.isin(code, _WIDE_ENDS)] + 2] = True
+        space = at[code == _WIDE_SPACE]
+        blank[space] = blank[space + 1] = blank[space + 2] = True
+    at = np.flatnonzero(data >= 0xF0)
+    if len(at):  # code points from 0x20000 to 0x3FFFF
+        alone[at] = (data[at] == 0xF0) & (data[at + 1] >= 0xA0)
+    blank = np.concatenate([[True], blank, [True]])
+    starts = np.flatnonzero((blank[:-1] | alone) & ~blank[1:])
+    stops = np.flatnonzero(~blank[:-1] & (blank[1:] | alone))
+    return starts, stops, ends[stops - 1]
 
 
 def sentences(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and number of words of each sentence of UTF-8 bytes. Ends exclude the white space that follows."""
-    blank = np.concatenate([[True], data <= 32, [True]])
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:])[: len(data)]
-    stops = np.flatnonzero(~blank[:-1] & blank[1:])
+    starts, stops, ends = _words(data)
     if not len(starts):
         return starts, starts, starts
     lines = np.cumsum(data == 10)
     opens = np.ones(len(starts), bool)
-    opens[1:] = _ENDS[data[stops[:-1] - 1]] | (lines[starts[1:]] != lines[stops[:-1] - 1])
-    order = np.arange(len(starts))
-    opens |= (order - np.maximum.accumulate(np.where(opens, order, 0))) % LONGEST == 0
+    opens[1:] = ends[:-1] | (lines[starts[1:]] != lines[stops[:-1] - 1])
     first = np.flatnonzero(opens)
+    size = np.diff(np.append(first, len(starts)))
+    if size.max() > LONGEST:
+        left = np.repeat(first + size, size) - np.arange(len(starts))  # words from each to the end of its sentence
+        windows = np.flatnonzero((left >= LONGEST) & np.repeat(size > LONGEST, size))
+        hashes = np.lib.stride_tricks.sliding_window_view(SliceHashes(data).of(starts, stops), LONGEST)
+        cuts = windows + hashes[windows].argmin(axis=1) + 1
+        opens[cuts[cuts < len(starts)]] = True
+        first = np.flatnonzero(opens)
     last = np.append(first[1:], len(starts)) - 1
     return starts[first], stops[last], last - first + 1
 

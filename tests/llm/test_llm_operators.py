@@ -177,6 +177,20 @@ def test_sentence_spans_keep_the_first(documents, nothing, rows):
     assert sentence_spans.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("space, letters", [(" ", WORDS), ("", [chr(c) for c in range(0x4E00, 0x4F00)])])
+def test_passages_without_sentence_ends_are_found_at_any_place(spark, space, letters):
+    # Made-up transcripts: one passage of 80 words or characters, behind 0 to 10 others.
+    r = random.Random(8)
+    passage = space.join(r.choices(letters, k=80))
+    texts = [space.join([*r.choices(letters, k=n), passage, *r.choices(letters, k=30)]) for n in range(11)]
+    found = {d.doc_id: d for d in sentence_spans.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[0].text == texts[0]
+    for n in range(1, 11):
+        assert len(found[n].text) < len(texts[n]) - len(passage) / 2 and found[n].text.endswith(texts[n][-len(space.join(letters[:20])):])
+    sizes = sentence_spans.sentences(np.frombuffer(texts[3].encode(), np.uint8))[2]
+    assert sizes.max() <= sentence_spans.LONGEST and sizes.sum() == 113
+
+
 def test_fingerprints(documents, nothing, rows):
     pairs = fingerprints.with_next_text(documents)
     following = {r.doc_id: r.next_text for r in pairs.collect()}
