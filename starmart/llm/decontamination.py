@@ -4,6 +4,9 @@ The automaton holds every run of words of every test item. Training text streams
 word. The longest match that ends at each word tells whether the last words are a window of some item.
 A window is ``WINDOW`` consecutive words of an item, or all words of a shorter item.
 
+A large benchmark is searched in parts, with one automaton and one pass over the text for each. The hits of all
+parts are merged by document before anything is counted or cut, so the result does not depend on the parts.
+
 Null and empty texts have no words and are clean. Items without words match nothing. Rows of the
 benchmark that share an item_id count as one item.
 """
@@ -11,20 +14,36 @@ benchmark that share an item_id count as one item.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.repeated_strings import KEY, text_keys
 from starmart.llm.shared_files import in_batches
 from starmart.llm.words import WORD, words_of
+from starmart.session import work_path
 from starmart.sources.tables import read_table
 
 WINDOW = 10
-#: Every task holds the automaton, so a benchmark may have this many words at most (about 1 GB).
-MAX_BENCHMARK_WORDS = 2_000_000
+#: Every task holds one automaton at a time, of this many words at most (about 350 MB).
+PART_WORDS = 500_000
 FINDINGS = "doc_id long, n_words long, n_hit long, items array<string>"
+_HITS = "array<struct<hits: array<array<int>>, items: array<string>>>"
+
+
+def _merge(hits: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges (start, end) in order, with those that touch joined."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(hits):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
 
 
 class ItemAutomaton:
@@ -120,38 +139,85 @@ class ItemAutomaton:
                 if n <= matched:
                     hits.append((at - n, at))
                     items |= names
-        merged: list[tuple[int, int]] = []
-        for start, end in sorted(hits):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = merged[-1][0], max(end, merged[-1][1])
-            else:
-                merged.append((start, end))
-        return merged, items
+        return _merge(hits), items
+
+
+def _parts(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """Items with their words, in parts of ``PART_WORDS``. Pieces of a longer item overlap, so each window is whole in one."""
+    part: list[tuple[str, list[bytes]]] = []
+    size, step = 0, max(PART_WORDS - window + 1, 1)
+    for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").toLocalIterator():
+        words = words_of(row.text)
+        for at in range(0, max(len(words) - window + 1, 1), step):
+            piece = words[at:at + step + window - 1]
+            if part and size + len(piece) > PART_WORDS:
+                yield part
+                part, size = [], 0
+            part.append((row.item_id or "", piece))
+            size += len(piece)
+    yield part
+
+
+def _find_hits(documents: DataFrame, automaton: Broadcast) -> DataFrame:
+    """Hits and items of each text that has any."""
+    schema = pa.schema([("text_key", pa.int64()), ("n_bytes", pa.int64()), ("hits", pa.list_(pa.list_(pa.int32()))), ("items", pa.list_(pa.string()))])
+
+    def rows(batches):
+        for batch in batches:
+            for key, size, text in zip(*batch.columns):
+                hits, items = automaton.value.matches(words_of(text.as_py()))
+                if hits:
+                    yield key.as_py(), size.as_py(), hits, sorted(items)
+
+    return documents.select(*text_keys(), "text").mapInArrow(
+        lambda b: in_batches(rows(b), schema), "text_key long, n_bytes long, hits array<array<int>>, items array<string>")
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Broadcast]:
+    """``documents`` with a last column of hits of all parts of the benchmark but one, and the automaton of that one."""
+    spark = benchmark.sparkSession
+    parts = _parts(benchmark, window)
+    part, stored, folder = next(parts), [], ""
+    for following in parts:
+        folder = folder or work_path(spark, "decontamination")
+        automaton = spark.sparkContext.broadcast(ItemAutomaton(part, window))
+        stored.append(f"{folder}/{len(stored)}")
+        _find_hits(documents, automaton).write.parquet(stored[-1])
+        automaton.destroy()
+        part = following
+    last = spark.sparkContext.broadcast(ItemAutomaton(part, window))
+    if not stored:
+        return documents.select("*", F.lit(None).cast(_HITS).alias("_earlier")), last
+    # Equal texts have equal hits, which the set takes once. Stored rows let a join split the partition of a common text.
+    found = spark.read.parquet(*stored).groupBy(*KEY).agg(F.collect_set(F.struct("hits", "items")).alias("_earlier"))
+    found.write.parquet(f"{folder}/all")
+    key, size = text_keys()
+    found = spark.read.parquet(f"{folder}/all").select(*(F.col(c).alias(f"_{c}") for c in KEY), "_earlier")
+    return documents.join(found, (key == F.col("_text_key")) & (size == F.col("_n_bytes")), "left").select(*documents.columns, "_earlier"), last
 
 
-def _broadcast_automaton(benchmark: DataFrame, window: int):
-    """The automaton, sent once to every executor, after a check of the benchmark's size."""
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 8 * MAX_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark has {size} characters; split it and run once for each part")
-    items = [(r.item_id or "", words_of(r.text)) for r in rows.collect()]
-    return benchmark.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window))
+def _matches(automaton: ItemAutomaton, words: list[bytes], earlier: list[dict] | None) -> tuple[list[tuple[int, int]], set[str]]:
+    """Hits and items of all parts."""
+    hits, items = automaton.matches(words)
+    if earlier:
+        hits = _merge([*hits, *((a, b) for part in earlier for a, b in part["hits"])])
+        items = items.union(*(part["items"] for part in earlier))
+    return hits, items
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): its words, those inside a window of an item, and these items' ids."""
-    automaton = _broadcast_automaton(benchmark, window)
+    searched, automaton = _search(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, window)
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
 
     def rows(batches):
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, earlier in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 words = words_of(text.as_py())
-                hits, items = automaton.value.matches(words)
+                hits, items = _matches(automaton.value, words, earlier.as_py())
                 yield doc_id, len(words), sum(b - a for a, b in hits), sorted(items)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: in_batches(rows(b), schema), FINDINGS)
+    return searched.mapInArrow(lambda b: in_batches(rows(b), schema), FINDINGS)
 
 
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_share: float = 0.5) -> DataFrame:
@@ -159,12 +225,12 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
 
     Documents with more than ``max_share`` of their words hit are dropped whole. Other columns stay as they are.
     """
-    automaton = _broadcast_automaton(benchmark, window)
+    searched, automaton = _search(documents, benchmark, window)
     at = documents.columns.index("text")
 
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, earlier: list[dict] | None) -> str | None:
         words = words_of(text)
-        hits, _ = automaton.value.matches(words)
+        hits, _ = _matches(automaton.value, words, earlier)
         if not hits:
             return text
         if sum(b - a for a, b in hits) > max_share * len(words):
@@ -180,12 +246,12 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     def run(batches):
         for batch in batches:
             old = batch.column(at).to_pylist()
-            new = [clean(t) for t in old]
+            new = [clean(t, e.as_py()) for t, e in zip(old, batch.columns[-1])]
             keep = pa.array([t is None or n is not None for t, n in zip(old, new)])
-            columns = [*batch.columns[:at], pa.array(new, batch.column(at).type), *batch.columns[at + 1:]]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(keep)
+            columns = [*batch.columns[:at], pa.array(new, batch.column(at).type), *batch.columns[at + 1:-1]]
+            yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(batch.schema)[:-1])).filter(keep)
 
-    return documents.mapInArrow(run, documents.schema)
+    return searched.mapInArrow(run, documents.schema)
 
 
 def check_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -109,6 +109,19 @@ def test_decontamination(spark, documents, nothing, rows):
     assert decontamination.find_contamination(nothing, items.where("false")).count() == 0
 
 
+def test_decontamination_in_parts_equals_one_search(spark, documents, rows, monkeypatch):
+    passage = rows[4][1].split(" ")
+    texts = [" ".join(passage[5:45]), " ".join(passage[30:60]), "one", " ".join(passage[55:68]), " ".join(rows[0][1].split(" ")[:160])]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+
+    def results():
+        return [sorted(map(repr, f(documents, items).collect())) for f in (decontamination.find_contamination, decontamination.remove_contamination)]
+
+    whole = results()
+    monkeypatch.setattr(decontamination, "PART_WORDS", 25)
+    assert len(list(decontamination._parts(items, 10))) > 5 and results() == whole
+
+
 def test_toxicity_finds_the_sentence(spark):
     # Made-up texts: "vile" marks the toxic ones.
     data = [(i, prose(i, 30) + (". you vile thing. " if i % 4 == 0 else ". ") + prose(i + 999, 30), int(i % 4 == 0)) for i in range(200)]
