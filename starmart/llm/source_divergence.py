@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.session import work_path
@@ -26,13 +26,13 @@ from starmart.sources.tables import read_table
 
 #: Bytes of a term stay; all others become blanks.
 _BLANKED = np.array([b if 97 <= b <= 122 or 65 <= b <= 90 or b >= 128 else 32 for b in range(256)], np.uint8)
-#: Shares are parts of SCALE, and every term counts as if it occurred SMOOTH times more.
-SCALE, SMOOTH = 1_000_000_000, 5
+#: Shares are whole parts of 1,000,000,000, and every term counts as if it occurred SMOOTH times more.
+SMOOTH = 5
 #: A block of documents is packed when it holds this many chunks, counted once a document.
-BLOCK_CHUNKS = 2_000_000
-WORDS = "word binary, lang string, documents long, ids array<long>, sources array<string>, counts array<long>"
+BLOCK_CHUNKS = 3_000_000
+WORDS = "word binary, lang string, documents long, ids array<long>, sources array<int>, counts array<long>"
 _SCHEMA = pa.schema([("word", pa.binary()), ("lang", pa.string()), ("documents", pa.int64()), ("ids", pa.list_(pa.int64())),
-                     ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+                     ("sources", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])
 
 
 def _lists(row: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
@@ -46,7 +46,7 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
 
 
 def _pack(words: pa.Array, langs: pa.Array, documents: np.ndarray, ids: tuple[np.ndarray, np.ndarray],
-          entries: tuple[np.ndarray, pa.DictionaryArray, np.ndarray], minimum: int) -> pa.RecordBatch:
+          entries: tuple[np.ndarray, np.ndarray, np.ndarray], minimum: int) -> pa.RecordBatch:
     """One row for each word and language; ``ids`` and ``entries`` (source, count) come with their row."""
     rows = len(documents)
     open_ = documents[ids[0]] < minimum  # where the minimum is reached, no ids are needed
@@ -58,13 +58,13 @@ def _pack(words: pa.Array, langs: pa.Array, documents: np.ndarray, ids: tuple[np
     documents = np.maximum(documents, np.bincount(row, minlength=rows))
     few = documents[row] < minimum
     owner, source, count = entries
-    key = owner * max(1, len(source.dictionary)) + np.asarray(source.indices)
+    key = owner << 32 | source
     order = np.argsort(key)
     first = _changes(key[order])
     counts = np.add.reduceat(count[order], first) if len(first) else count
     at = order[first]
     return pa.RecordBatch.from_arrays([words, langs, pa.array(documents), _lists(row[few], rows, pa.array(value[few])),
-                                       _lists(owner[at], rows, source.take(pa.array(at)).dictionary_decode()), _lists(owner[at], rows, pa.array(counts))], schema=_SCHEMA)
+                                       _lists(owner[at], rows, pa.array(source[at])), _lists(owner[at], rows, pa.array(counts))], schema=_SCHEMA)
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -87,7 +87,7 @@ def _count_chunks(documents: DataFrame, minimum: int) -> DataFrame:
     def pack(held: list[tuple]) -> pa.RecordBatch:
         parts, chunks, rows, codes, counts = zip(*held)
         heads = pa.Table.from_batches(parts).combine_chunks()
-        lang, source = (heads.column(c).combine_chunks().dictionary_encode() for c in (1, 2))
+        lang = heads.column(1).combine_chunks().dictionary_encode()
         word = pa.concat_arrays(chunks).dictionary_encode()
         same, before, above = np.asarray(word.indices), np.cumsum([0, *map(len, chunks)]), np.cumsum([0, *map(len, parts)])
         code = np.concatenate([same[c + at] for c, at in zip(codes, before)])
@@ -95,7 +95,7 @@ def _count_chunks(documents: DataFrame, minimum: int) -> DataFrame:
         keys, row, found = np.unique(code * len(lang.dictionary) + np.asarray(lang.indices)[owner], return_inverse=True, return_counts=True)
         chunk, language = np.divmod(keys, len(lang.dictionary))
         return _pack(word.dictionary.take(pa.array(chunk)).cast(pa.binary()), lang.dictionary.take(pa.array(language)), found,
-                     (row, np.asarray(heads.column(0))[owner]), (row, source.take(pa.array(owner)), np.concatenate(counts)), minimum)
+                     (row, np.asarray(heads.column(0))[owner]), (row, np.asarray(heads.column(2))[owner], np.concatenate(counts)), minimum)
 
     def run(batches):
         held, size = [], 0
@@ -121,7 +121,7 @@ def _merge(batch: pa.RecordBatch, minimum: int, add: bool) -> pa.RecordBatch:
     total = (np.add if add else np.maximum).reduceat(np.asarray(documents), first)
     at = pa.array(first)
     return _pack(word.take(at), lang.take(at), total, (np.repeat(row, np.asarray(ids.value_lengths())), np.asarray(ids.flatten())),
-                 (np.repeat(row, np.asarray(sources.value_lengths())), sources.flatten().dictionary_encode(), np.asarray(counts.flatten())), minimum)
+                 (np.repeat(row, np.asarray(sources.value_lengths())), np.asarray(sources.flatten()), np.asarray(counts.flatten())), minimum)
 
 
 def _gather(words: DataFrame, minimum: int, add: bool, then) -> DataFrame:
@@ -157,37 +157,56 @@ def _split_chunks(chunks: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def count_terms(documents: DataFrame, min_documents: int = 30) -> DataFrame:
-    """Terms in at least ``min_documents`` of a language's ``documents`` (lang, source, text): lang, term, and ``counts``, its
-    occurrences by source."""
-    rows = documents.select(F.monotonically_increasing_id().alias("id"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    """Terms in at least ``min_documents`` of a language's ``documents`` (lang, source, text), which number the sources of a
+    language: lang, term, and its occurrences as parallel lists of ``sources`` and ``counts``."""
+    rows = documents.select(F.monotonically_increasing_id().alias("id"), "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
     terms = _gather(_count_chunks(rows, min_documents), min_documents, True, _split_chunks)
     kept = _gather(terms, min_documents, False, lambda found: found).where(F.col("documents") >= min_documents)
-    return kept.select("lang", F.col("word").cast("string").alias("term"), F.map_from_arrays("sources", "counts").alias("counts"))
+    return kept.select("lang", F.col("word").cast("string").alias("term"), "sources", "counts")
 
 
-def _share(count: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of one term in ``total`` occurrences, in whole parts of SCALE."""
-    whole = [c.cast("decimal(19,0)") for c in (count + SMOOTH, total + SMOOTH * terms)]
-    return F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * whole[0], whole[1]) + 1
+def _shares(counts: np.ndarray, totals: np.ndarray | int, terms: int) -> np.ndarray:
+    """Smoothed shares in parts of 1,000,000,000, by long division so that nothing overflows for totals below 9e15."""
+    whole = totals + SMOOTH * terms
+    share, rest = np.divmod(counts + SMOOTH, whole)
+    for _ in range(3):
+        more, rest = np.divmod(rest * 1000, whole)
+        share = share * 1000 + more
+    return share + 1
 
 
-def _sum_differences(shares: DataFrame) -> DataFrame:
-    """Sum over rows of the distance between every two places of the list ``shares``, by lang: lang, i, j, value."""
-    schema = pa.schema([("lang", pa.string()), ("i", pa.int32()), ("j", pa.int32()), ("value", pa.int64())])
+def _compare(terms: DataFrame, top: int) -> DataFrame:
+    """Differences between the sources of each language in ``terms`` (lang, term, sources, counts, totals, terms).
+
+    Rows with a place in ``other`` hold parts of the sum over all terms. The others hold terms that a source uses more than its
+    language, all that can be among its ``top``.
+    """
+    schema = pa.schema([("lang", pa.string()), ("place", pa.int32()), ("other", pa.int32()), ("term", pa.string()), ("value", pa.int64())])
+
+    def rows(lang: str, place: np.ndarray, other: np.ndarray | None, term: pa.Array | None, value: np.ndarray) -> pa.RecordBatch:
+        n = len(value)
+        return pa.RecordBatch.from_arrays([pa.repeat(lang, n), pa.array(place, pa.int32()), pa.nulls(n, pa.int32()) if other is None else pa.array(other, pa.int32()),
+                                           pa.nulls(n, pa.string()) if term is None else term, pa.array(value)], schema=schema)
 
     def run(batches):
-        totals: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
-                lists = batch.filter(pc.equal(batch.column(0), lang)).column(1)
-                table = np.asarray(lists.flatten()).reshape(len(lists), -1)
-                part = np.stack([np.abs(table - table[:, [i]]).sum(axis=0) for i in range(table.shape[1])])
-                totals[lang] = totals.get(lang, 0) + part
-        for lang, total in totals.items():
-            i, j = np.divmod(np.arange(total.size), len(total))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * total.size), pa.array(i, pa.int32()), pa.array(j, pa.int32()), pa.array(total.ravel())], schema=schema)
-
-    return shares.mapInArrow(run, "lang string, i int, j int, value long").groupBy("lang", "i", "j").agg(F.sum("value").alias("value"))
+                _, term, sources, found, totals, known = batch.filter(pc.equal(batch.column(0), lang)).columns
+                total, number = np.array(totals[0].as_py()), known[0].as_py()
+                counts = np.zeros((len(term), len(total)), np.int64)
+                counts[np.repeat(np.arange(len(term)), np.asarray(sources.value_lengths())), np.asarray(sources.flatten())] = np.asarray(found.flatten())
+                share = _shares(counts, total, number)
+                sums[lang] = sums.get(lang, 0) + np.stack([np.abs(share - share[:, [i]]).sum(axis=0) for i in range(len(total))])
+                more = np.where(counts > 0, share - _shares(counts.sum(axis=1), total.sum(), number)[:, None], 0)
+                least = np.sort(more, axis=0)[-min(top, len(more))]
+                at, place = np.nonzero((more > 0) & (more >= least))
+                yield rows(lang, place, None, term.take(pa.array(at)), more[at, place])
+        for lang, total in sums.items():
+            place, other = np.divmod(np.arange(total.size), len(total))
+            yield rows(lang, place, other, None, total.ravel())
+
+    return terms.mapInArrow(run, "lang string, place int, other int, term string, value long")
 
 
 def audit_sources(documents: DataFrame, min_documents: int = 30, top: int = 50) -> DataFrame:
@@ -199,35 +218,30 @@ def audit_sources(documents: DataFrame, min_documents: int = 30, top: int = 50)
     """
     spark = documents.sparkSession
     folder = work_path(spark, "source_divergence")
-    count_terms(documents, min_documents).write.parquet(f"{folder}/terms")
-    terms = spark.read.schema("lang string, term string, counts map<string,long>").parquet(f"{folder}/terms")
-
-    totals = terms.select("lang", F.explode("counts").alias("source", "count")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    occurring = documents.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
-    groups = occurring.join(totals, ["lang", "source"], "left").select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"))
-    vocabulary = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    langs = (groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"), F.sum("total").alias("all"))
-             .join(vocabulary, "lang", "left").select("lang", "groups", "all", F.coalesce("terms", F.lit(0)).alias("terms")))
-    langs.write.parquet(f"{folder}/langs")
-    langs = spark.read.schema("lang string, groups array<struct<source:string,total:long>>, all long, terms long").parquet(f"{folder}/langs")
-
-    counted = F.transform("groups", lambda g: F.struct(g.source.alias("source"), g.total.alias("total"), F.coalesce(F.try_element_at("counts", g.source), F.lit(0)).alias("count")))
-    everywhere = F.aggregate(F.map_values("counts"), F.lit(0).cast("long"), lambda a, b: a + b)
-    shares = terms.join(langs, "lang").select(
-        "lang", "term", _share(everywhere, F.col("all"), F.col("terms")).alias("q"),
-        F.transform(counted, lambda g: F.struct(g.source.alias("source"), g["count"].alias("count"), _share(g["count"], g.total, F.col("terms")).alias("p"))).alias("groups"))
-
-    rank = lambda: F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    more = (shares.select("lang", F.col("term").alias("item"), "q", F.explode("groups").alias("g")).where("g.count > 0 and g.p > q")
-            .select("lang", F.col("g.source").alias("source"), F.lit("term").alias("part"), "item", (F.col("g.p") - F.col("q")).alias("value")))
-    most = more.withColumn("rank", rank()).where(F.col("rank") <= top)
-
-    placed = langs.select("lang", F.posexplode("groups").alias("i", "g")).select("lang", "i", F.col("g.source").alias("source"))
-    others = placed.select("lang", F.col("i").alias("j"), F.col("source").alias("item"))
-    apart = _sum_differences(shares.select("lang", F.col("groups.p").alias("shares")))
-    pairs = (placed.join(others, "lang").where("i != j").join(apart, ["lang", "i", "j"], "left")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    texts = documents.select("text", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")))
+    places = stored("places", texts.select("lang", "source").distinct().groupBy("lang").agg(F.array_sort(F.collect_list("source")).alias("names"))
+                    .select("lang", F.posexplode("names").alias("place", "source")))
+    numbered = texts.join(places, ["lang", "source"]).select("lang", F.col("place").alias("source"), "text")
+    terms = stored("terms", count_terms(numbered, min_documents))
+
+    found = terms.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("e")).groupBy("lang", F.col("e.sources").alias("place")).agg(F.sum("e.counts").alias("total"))
+    totals = (places.join(found, ["lang", "place"], "left").groupBy("lang")
+              .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("total", F.lit(0)).alias("total")))).total.alias("totals")))
+    langs = stored("langs", totals.join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang"))
+    compared = stored("compared", _compare(terms.join(langs, "lang").select("lang", "term", "sources", "counts", "totals", "terms"), top))
+
+    others = places.select("lang", F.col("place").alias("other"), F.col("source").alias("item"))
+    apart = compared.where("other is not null").groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
+    pairs = (places.join(others, "lang").where("place != other").join(apart, ["lang", "place", "other"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
-    return pairs.withColumn("rank", rank()).unionByName(most)
+    more = compared.where("other is null").join(places, ["lang", "place"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    return pairs.withColumn("rank", rank).unionByName(more.withColumn("rank", rank).where(F.col("rank") <= top))
 
 
 def compare_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
