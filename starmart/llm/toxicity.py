@@ -11,6 +11,7 @@ used. Without labelled rows every score is 0.
 from __future__ import annotations
 
 import re
+import zlib
 from array import array
 from collections import Counter
 from dataclasses import dataclass
@@ -24,7 +25,8 @@ from starmart.llm.shared_files import in_batches
 from starmart.llm.words import words_of
 from starmart.sources.tables import read_table
 
-#: The model is fitted on at most this many labelled documents of each label, none longer than MAX_TRAINING_CHARS.
+#: The model is fitted on at most this many labelled documents of each label. Of texts longer than MAX_TRAINING_CHARS, it gets about as
+#: many characters, in whole sentences.
 TRAINING_DOCUMENTS, MAX_TRAINING_CHARS = 4000, 20_000
 #: A word takes part if it is in this many training documents.
 MIN_DOCUMENTS = 4
@@ -57,10 +59,17 @@ class SentenceScorer:
         return 1 - clean, [s for s in sentences if s[2] >= 0.5]
 
 
-def fit(texts: list[str], labels: list[int], prior: float, steps: int = 300, rate: float = 0.1, penalty: float = 2e-4) -> SentenceScorer:
+def excerpt(text: str) -> str:
+    """A text, or sentences from all over it, chosen by checksum, if it is too long to train on whole."""
+    share = MAX_TRAINING_CHARS / max(1, len(text))
+    return text if share >= 1 else "".join(m[0] for m in _SENTENCE.finditer(text) if zlib.crc32(m[0].encode("utf-8", "replace")) < share * 2 ** 32)
+
+
+def fit(texts: list[str], labels: list[int], prior: float, steps: int = 300, rate: float = 0.1, penalty: float = 5e-5) -> SentenceScorer:
     """Fit by gradient descent on the noisy-or likelihood; ``prior`` is the share of label 1 among all documents.
 
-    Words start at zero and a small L1 penalty removes those that do not help, so unknown sentences stay neutral.
+    Words start at zero, and a small L1 penalty keeps those there that do not help. No weight goes below zero, so harmless
+    words never excuse an offending one beside them.
     """
     counts = Counter(w for t in texts for w in set(words_of(t)))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= MIN_DOCUMENTS))}
@@ -90,8 +99,8 @@ def fit(texts: list[str], labels: list[int], prior: float, steps: int = 300, rat
         second = 0.99 * second + 0.01 * gradient ** 2
         pace = rate / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-5)
         moved = weights + pace * first / (1 - 0.9 ** step)
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - pace * penalty, 0)
-    known = np.flatnonzero(weights > 0.5)
+        weights = np.maximum(moved - pace * penalty, 0)
+    known = np.flatnonzero(weights)
     names = list(vocabulary)
     return SentenceScorer(bias, {names[i]: float(weights[i]) for i in known})
 
@@ -107,7 +116,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
     texts, marks = [], []
     for label in (0, 1):
         chosen = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-        found = documents.where(F.length("text").between(1, MAX_TRAINING_CHARS)).join(F.broadcast(chosen), "doc_id").select("text")
+        found = documents.where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id").select(F.udf(excerpt, "string", useArrow=True)("text").alias("text"))
         for r in found.limit(2 * TRAINING_DOCUMENTS).collect():
             texts.append(r.text)
             marks.append(label)

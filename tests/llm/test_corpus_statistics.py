@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import repeated_lines, source_divergence, spectrum, whitening
+from starmart.llm import repeated_lines, source_divergence, spectrum, toxicity, whitening
 
 BLANKS = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -132,3 +133,20 @@ def test_source_audit(spark, monkeypatch, block):
     found = [tuple(r) for r in source_divergence.audit_sources(frame, min_documents=4, top=3).collect()]
     assert sorted(found) == sorted(audit(rows, 4, 3))
     assert source_divergence.audit_sources(frame.where("false")).count() == 0
+
+
+def test_toxicity_learns_from_four_fifths_of_the_labels(spark, scratch):
+    """Invented insults mark label 1, also in texts too long to train on whole; the held-out fifth is told apart."""
+    calm = [f"{a}{b}" for a in ("ba", "co", "di", "fu") for b in ("n", "rt", "sk", "lle")]
+    rows, labels = [], []
+    for i in range(600):
+        words = [calm[(i * k + k * k) % 16] + ("." if k % 7 == 0 else "") for k in range(1, 6000 if i % 50 == 0 else 40)]
+        if i % 5 == 0:
+            words[i % 30] = ["grobnik", "schmorf"][i % 2]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 5 == 0)))
+    spark.createDataFrame([*rows, (600, None), (601, "")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([*labels, (602, 1), (603, None)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(spark, scratch).collect()}
+    assert len(found) == 602 and all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in found.items())
+    assert all(r.predicted == dict(labels).get(i, 0) for i, r in found.items())
