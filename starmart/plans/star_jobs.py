@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from starmart.operators.quality import (
     check_expectations,
     count_nulls,
+    not_null,
     raise_on_failure,
+    split_by_constraints,
 )
 from starmart.operators.loads import load_mode, pick_first_and_last, pick_per_key
 from starmart.operators.runs import run_lock
@@ -215,7 +217,8 @@ def hourly_star_refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame,
                         out: str, dimension_mode: str = "truncate") -> tuple[DataFrame, DataFrame]:
     """Scheduled run for ``run_date``: stage its slice, replace the fact, reload dimensions, check.
 
-    Returns the written fact and the check report; raises after writing the report
+    Plays without time, user or session go to ``rejected_plays`` with their reasons, and ``rejected_counts``
+    counts them. Returns the written fact and the check report; raises after writing the report
     when any check fails. A retried run rewrites the same tables. All dates write the same
     tables, so one run at a time holds the lock file under ``out``.
     """
@@ -232,10 +235,14 @@ def _refresh(spark: SparkSession, log: DataFrame, catalog: DataFrame, run_date:
     catalog_typed = spark.read.parquet(f"{out}/staging_songs")
 
     events = staged.drop("run_date")
-    plays = events.where(F.col("page") == music.PLAY_PAGE)
-    rejected = plays.where(F.col("ts").isNull() | F.col("userId").isNull())
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_plays")  # kept for inspection, not dropped silently
-    fact = music.hashed_fact(events, catalog_typed)
+    # The fact's key is made of session and time, so plays without a session can't enter it either.
+    accepted, rejected = split_by_constraints(events.where(F.col("page") == music.PLAY_PAGE),
+                                              [not_null("ts"), not_null("userId"), not_null("sessionId")])
+    rejected = replace_parquet(rejected, f"{out}/rejected_plays")
+    counts = replace_parquet(rejected.groupBy("reasons").agg(F.count(F.lit(1)).alias("plays")), f"{out}/rejected_counts")
+    for row in counts.collect():  # one row per combination of reasons
+        logger.warning("refresh of %s: %d plays rejected for %s", run_date, row["plays"], row["reasons"])
+    fact = music.hashed_fact(accepted, catalog_typed)
     fact.write.mode("overwrite").parquet(f"{out}/songplays")
     fact = spark.read.schema(fact.schema).parquet(f"{out}/songplays")
 

@@ -106,10 +106,23 @@ def test_hourly_refresh_is_repeatable_and_replaces(spark, scratch):
     assert _rows(users) == _rows(music.users_distinct_of_events(staged))
 
 
-def test_hourly_refresh_fails_after_reporting_null_keys(spark, scratch):
-    # The odd tables hold a play with no session on this date, so the fact key is null.
+def test_hourly_refresh_rejects_and_counts_plays_without_a_key(spark, scratch):
+    # The odd tables hold a play with no session on this date.
     root = data_dir("odd")
     log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
+    fact, report = star_jobs.hourly_star_refresh(spark, log, catalog, dt.date(2025, 11, 15), scratch)
+    assert fact.where("songplay_id is null or session_id is null").count() == 0 and all(r.passed for r in report.collect())
+    counts = {r.reasons: r.plays for r in spark.read.parquet(f"{scratch}/rejected_counts").collect()}
+    assert counts["null_sessionId"] > 0
+    assert sum(counts.values()) == spark.read.parquet(f"{scratch}/rejected_plays").count()
+
+
+def test_hourly_refresh_fails_after_reporting_every_check(spark, scratch, monkeypatch):
+    # The refresh rejects plays without a key, so a fact without keys is made up here.
+    root = data_dir("odd")
+    keyed = music.hashed_fact
+    monkeypatch.setattr(music, "hashed_fact", lambda *staged: keyed(*staged).withColumn("songplay_id", F.lit(None).cast("string")))
+    log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
     with pytest.raises(QualityCheckError, match="fact_null_id"):
         star_jobs.hourly_star_refresh(spark, log, catalog, dt.date(2025, 11, 15), scratch)
     report = {r.check: r.passed for r in spark.read.parquet(f"{scratch}/quality_report").collect()}
