@@ -16,6 +16,7 @@ SAME_RESULT = {
     "warehouse_star_load": "songplays_all_pages",
     "colocated_star_layout": "songplays_all_pages",
     "travel_model_build": "tourist_entries",
+    "travel_stream_refresh": "tourist_entries",
     "users_upsert_level": "dim_users_latest",
     "star_export_database": "dim_users_latest",
     "dimension_mode_load": "dim_users_distinct",

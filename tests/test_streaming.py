@@ -9,10 +9,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from starmart.plans import music, session_tables
+from starmart.plans import music, session_tables, travel
+from starmart.sources.tables import read_table
 from starmart.streaming.hourly_plays import start_hourly_plays
 from starmart.streaming.query_tables import EVENT_CSV_DDL, start_query_tables_refresh
 from starmart.streaming.star_refresh import LOG_JSON_DDL, start_star_refresh
+from starmart.streaming.travel_refresh import start_travel_refresh
+from tests.conftest import data_dir
 
 DAY = 86_400_000
 T0 = 1_762_000_000_000  # 2025-11-01 12:26:40 UTC
@@ -149,3 +152,28 @@ def test_ids_stay_unique_with_many_tasks_per_batch(spark, scratch):
     star.process(plays, 1)
     fact = star.tables()["songplays"]
     assert fact.count() == fact.select("songplay_id").distinct().count() == 2400
+
+
+def test_travel_refresh_equals_the_batch_tables(spark, scratch):
+    """Two months arrive in two runs, the second with more columns and some of the first month's rows; a batch is replayed."""
+    root = data_dir("odd")
+    arrivals, temperatures, ports = (read_table(spark, root, t) for t in ("arrivals", "city_temperatures", "port_codes"))
+    common = arrivals.select(*travel.ARRIVAL_COLUMNS)
+    october, june = common.where("i94mon = 10"), arrivals.where("i94mon = 6").drop("source_file")
+    june = june.unionByName(october.limit(40), allowMissingColumns=True)
+    for number, month in enumerate((october, june)):
+        month.write.parquet(f"{scratch}/files/{number}")
+        query, refresh = start_travel_refresh(spark, f"{scratch}/files/*/", common.schema, temperatures, ports, f"{scratch}/tables", f"{scratch}/checkpoint",
+                                              files_per_batch=100)
+        query.awaitTermination()
+    clean = travel.clean_arrivals(october.unionByName(june.select(*common.columns)))
+    temperature = travel.port_temperature(travel.clean_temperatures(temperatures))
+    expected = {"tourist_entries": travel.tourist_entries(clean, ports, temperature), "travelers": travel.travelers(clean), "port_temperature": temperature}
+
+    def matches():
+        return all(_rows(refresh.tables()[name].select(*rows.columns)) == _rows(rows) for name, rows in expected.items())
+
+    assert matches() and refresh.tables()["tourist_entries"].count() > 0
+    refresh.write_batch(october, 0)
+    assert matches()
+    assert refresh.quality_report().groupBy("batch_id").count().where("count = 9").count() == 2
