@@ -116,29 +116,53 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in pairs}
 
 
+def _sha1_of(label: str | None) -> bytes | None:
+    """The SHA-1 that a digest field states, in base 32 or hexadecimal; null for no field or another algorithm."""
+    algorithm, _, value = (label or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return bytes.fromhex(value) if len(value) == 40 else base64.b32decode(value.upper())
+
+
 def read_records(stream, keep_payload: bool = True) -> Iterator[tuple]:
-    """Rows of ``RECORDS`` from one archive. Block and payload digests are checked."""
+    """Rows of ``RECORDS`` from one archive. SHA-1 digests of blocks and payloads are checked where a record states them.
+
+    The payload of an HTTP message is its body; that of any other record, such as ``warcinfo``, is the whole block.
+    """
     members = _Members(stream)
     while members.next():
         fields = _fields(members.head())
-        left = int(fields["content-length"])
-        http_head = members.head() + b"\r\n\r\n"
-        block, payload, kept = hashlib.sha1(http_head), hashlib.sha1(), []
-        size = left - len(http_head)
-        for piece in members.take(size):
-            block.update(piece)
+        revisit = fields.get("warc-type") == "revisit"
+        block, payload, kept, size = hashlib.sha1(), hashlib.sha1(), [], 0
+        http, opening = {}, fields.get("content-type", "").startswith("application/http")
+        held = b""
+
+        def add(piece: bytes) -> int:
             payload.update(piece)
             if keep_payload:
                 kept.append(piece)
+            return len(piece)
+
+        for piece in members.take(int(fields["content-length"])):
+            block.update(piece)
+            if opening:
+                held += piece
+                head, blank, rest = held.partition(b"\r\n\r\n")
+                if not blank and len(held) <= _MAX_HEADER:
+                    continue
+                http, piece, held, opening = (_fields(head), rest, b"", False) if blank else ({}, held, b"", False)
+            size += add(piece)
+        if held and not revisit:  # an HTTP message without a blank line has no head to take off
+            size += add(held)
         members.finish()
-        stated = fields["warc-payload-digest"]
-        revisit = fields["warc-type"] == "revisit"
-        if _digest_label(block.digest()) != fields["warc-block-digest"] or not revisit and _digest_label(payload.digest()) != stated:
-            raise ValueError(f"record {fields['warc-record-id']} does not match its digest")
-        yield (fields["warc-record-id"].strip("<>"), fields["warc-target-uri"], fields["warc-type"],
-               fields["warc-refers-to"].strip("<>") if revisit else None,
-               int(_fields(http_head)["content-length"]) if revisit else size,
-               base64.b32decode(stated.removeprefix("sha1:")).hex(), b"".join(kept) if keep_payload and not revisit else None)
+        stated = _sha1_of(fields.get("warc-payload-digest"))
+        if _sha1_of(fields.get("warc-block-digest")) not in (None, block.digest()) or not revisit and stated not in (None, payload.digest()):
+            raise ValueError(f"record {fields.get('warc-record-id')} does not match its digest")
+        length = http.get("content-length") if revisit else size
+        digest = stated if revisit else payload.digest()
+        refers_to = fields.get("warc-refers-to")
+        yield (fields.get("warc-record-id", "").strip("<>"), fields.get("warc-target-uri"), fields.get("warc-type"), refers_to and refers_to.strip("<>"),
+               None if length is None else int(length), digest and digest.hex(), b"".join(kept) if keep_payload and not revisit else None)
 
 
 def write_archives(captures: DataFrame, folder: str, max_bytes: int = 1 << 30) -> DataFrame:
@@ -195,10 +219,12 @@ def mark_revisits(captures: DataFrame, key: str, payload: str, min_bytes: int =
     Rows that share the largest key are all stored in full. A null key never stands for others.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
-    marked = captures.withColumns({"_digest": F.sha1(body), "_bytes": F.octet_length(body)})
+    # Payloads too short to count get keys of their own, so they spread over tasks.
+    digest = F.when(F.octet_length(body) >= min_bytes, F.sha1(body)).otherwise(F.xxhash64(key, body).cast("string"))
+    marked = captures.withColumns({"_digest": digest, "_bytes": F.octet_length(body)})
     repeated = (marked.where(F.col("_bytes") >= min_bytes).groupBy("_digest")
                 .agg(F.max(key).alias("_last"), F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1 and _last is not null").select("_digest", "_last"))
+                .where("_n > 1 and _last is not null").select("_digest", "_last").checkpoint(eager=True))  # stored, so the join can split a hot payload
     own = F.col(key).eqNullSafe(F.col("_last"))
     return marked.join(repeated, "_digest", "left").select(*captures.columns, F.when(~own, F.col("_last")).alias("revisit_of"))
 

@@ -66,6 +66,33 @@ def test_damaged_archive_raises():
         list(warc.read_records(io.BytesIO(record + record[:-20])))
 
 
+def test_records_of_other_writers():
+    """An archive made up like a crawler's: other record types, no or other digests, and messages without a body or a head."""
+    import base64
+    import gzip
+    import hashlib
+    import io
+
+    def record(kind, block, content_type=None, **fields):
+        names = {"WARC-Type": kind, "WARC-Record-ID": f"<{kind}>", "Content-Length": len(block), **({"Content-Type": content_type} if content_type else {}),
+                 **{k.replace("_", "-"): v for k, v in fields.items()}}
+        return gzip.compress(("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in names.items()) + "\r\n").encode() + block + b"\r\n\r\n")
+
+    page, http = b"x" * 700_000 + b"\r\n\r\nend", "application/http; msgtype=response"
+    sha1 = hashlib.sha1(page)
+    archive = b"".join([
+        record("warcinfo", b"software: crawler\r\nformat: WARC\r\n", "application/warc-fields"), record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "application/http; msgtype=request"),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\n" + page, http, WARC_Target_URI="http://a", WARC_Payload_Digest="sha1:" + sha1.hexdigest()),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\n" + page, http, WARC_Payload_Digest="sha1:" + base64.b32encode(sha1.digest()).decode(), WARC_Block_Digest="sha256:00"),
+        record("response", b"no head", http), record("metadata", b""), record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", http, WARC_Refers_To="<response>")])
+    found = list(warc.read_records(io.BytesIO(archive)))
+    assert [r[2] for r in found] == ["warcinfo", "request", "response", "response", "response", "metadata", "revisit"]
+    assert [r[6] for r in found] == [b"software: crawler\r\nformat: WARC\r\n", b"", page, page, b"no head", b"", None]
+    assert found[2][1] == "http://a" and found[2][5] == sha1.hexdigest() and found[6][3:6] == ("response", None, None)
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(record("response", b"HTTP/1.1 200 OK\r\n\r\nx", http, WARC_Payload_Digest="sha1:" + sha1.hexdigest()))))
+
+
 def test_token_files_round_trip(documents, nothing, rows, scratch):
     manifest, dictionary = token_files.write_token_files(documents, scratch + "/t", model_path(), max_bytes=2000)
     found = token_files.read_token_files(manifest, dictionary).orderBy("start").collect()
