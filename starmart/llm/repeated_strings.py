@@ -28,12 +28,13 @@ from starmart.sources.tables import read_table
 LENGTH = 200
 #: Texts are hashed this many positions at a time.
 _STRETCH = 1 << 22
+# In the rows that are shuffled by the million, columns that differ from row to row stand together: they compress better.
 KEY = ("text_key", "n_bytes")
 _KEY_TYPES = [("text_key", pa.int64()), ("n_bytes", pa.int64())]
 
 
 def _spans(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, anchor hash and content hash of each span of one text."""
+    """Anchor hash, content hash, first start and number of starts of each span of one text."""
     parts = []
     seed = length // 2
     for first in range(0, len(data) - length + 1, _STRETCH):
@@ -52,7 +53,7 @@ def _spans(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(low, len(anchor)))
         at = anchor[low]
         content = mix(hashes.of(low, low + count - 1 + length) + (at - low).astype(np.uint64))
-        parts.append((low + first, count, seeds[at].view(np.int64), content.view(np.int64)))
+        parts.append((seeds[at].view(np.int64), content.view(np.int64), low + first, count))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -63,7 +64,7 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_spans(texts: DataFrame, length: int) -> DataFrame:
-    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("content", pa.int64())])
+    schema = pa.schema([*_KEY_TYPES, ("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("count", pa.int32())])
 
     def run(batches):
         for batch in batches:
@@ -77,12 +78,12 @@ def _find_spans(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner),
                                                       *(pa.array(c.astype(np.int64)).cast(f.type) for c, f in zip(columns, list(schema)[2:]))], schema=schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, anchor long, content long")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, anchor long, content long, start int, count int")
 
 
 def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """Repeated runs that are settled (``settled``), and single suffixes to sort with their first two tokens."""
-    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32()), ("settled", pa.bool_()), ("first", pa.int64()), ("second", pa.int64())])
+    schema = pa.schema([*_KEY_TYPES, ("count", pa.int32()), ("settled", pa.bool_()), ("first", pa.int64()), ("second", pa.int64()), ("start", pa.int32())])
     half = length // 2
 
     def run(batches):
@@ -116,15 +117,15 @@ def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
             # One of those that have met here stands for them elsewhere. Rows of one text stay together and compress well.
             keep = np.sort(order[np.concatenate([[True], ~same])])
             take, n = pa.array(owner[keep]), len(keep)
-            yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(start[keep], pa.int32()), pa.array(np.ones(n), pa.int32()),
-                                              pa.array(np.zeros(n, bool)), pa.array(first[keep]), pa.array(second[keep])], schema=schema)
+            yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(np.ones(n), pa.int32()), pa.array(np.zeros(n, bool)),
+                                              pa.array(first[keep]), pa.array(second[keep]), pa.array(start[keep], pa.int32())], schema=schema)
         rows = []
         for i, places in known:
             for a, n in zip(*(x.tolist() for x in _runs(np.unique(np.concatenate([places, extra.get(i, places[:0])]))))):
-                rows.append((int(keys[i]), part.column(1)[i].as_py(), a, n, True, int(keys[i]), 0))
+                rows.append((int(keys[i]), part.column(1)[i].as_py(), n, True, int(keys[i]), 0, a))
         yield from in_batches(rows, schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, start int, count int, settled boolean, first long, second long")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, count int, settled boolean, first long, second long, start int")
 
 
 def _sort_suffixes(suffixes: DataFrame) -> DataFrame:
@@ -132,19 +133,19 @@ def _sort_suffixes(suffixes: DataFrame) -> DataFrame:
     schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32())])
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        settled, first, second = (table.column(c).to_numpy() for c in (4, 5, 6))
+        settled, first, second = (table.column(c).to_numpy() for c in ("settled", "first", "second"))
         order = np.lexsort((second, first, settled))  # the first token is in order; this sorts its ties
         first, second, open_ = first[order], second[order], ~settled[order]
         same = (first[1:] == first[:-1]) & (second[1:] == second[:-1]) & open_[1:] & open_[:-1]
         repeated = np.concatenate([same, [False]]) | np.concatenate([[False], same]) | ~open_
-        return table.select([0, 1, 2, 3]).take(pa.array(order[repeated])).combine_chunks()
+        return table.select(schema.names).take(pa.array(order[repeated])).combine_chunks()
 
     def run(batches):
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            first = held.column(5).to_numpy()
+            first = held.column("first").to_numpy()
             cut = int(np.searchsorted(first, first[-1])) if len(first) else 0  # the last token's ties may go on
             if cut:
                 yield from compare(held.slice(0, cut)).to_batches()
