@@ -34,7 +34,7 @@ _KEY_TYPES = [("text_key", pa.int64()), ("n_bytes", pa.int64())]
 
 
 def _spans(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, first start and number of starts of each span of one text."""
+    """Anchor hash, content hash and place of each span of one text: its number of starts, then in the low 32 bits the first one."""
     parts = []
     seed = length // 2
     for first in range(0, len(data) - length + 1, _STRETCH):
@@ -53,7 +53,7 @@ def _spans(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(low, len(anchor)))
         at = anchor[low]
         content = mix(hashes.of(low, low + count - 1 + length) + (at - low).astype(np.uint64))
-        parts.append((seeds[at].view(np.int64), content.view(np.int64), low + first, count))
+        parts.append((seeds[at].view(np.int64), content.view(np.int64), count.astype(np.int64) << 32 | low + first))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -64,7 +64,7 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_spans(texts: DataFrame, length: int) -> DataFrame:
-    schema = pa.schema([*_KEY_TYPES, ("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("count", pa.int32())])
+    schema = pa.schema([*_KEY_TYPES, ("anchor", pa.int64()), ("content", pa.int64()), ("place", pa.int64())])
 
     def run(batches):
         for batch in batches:
@@ -78,7 +78,7 @@ def _find_spans(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner),
                                                       *(pa.array(c.astype(np.int64)).cast(f.type) for c, f in zip(columns, list(schema)[2:]))], schema=schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, anchor long, content long, start int, count int")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, anchor long, content long, place long")
 
 
 def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
@@ -169,7 +169,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
         "*", F.coalesce(earlier == F.col("content"), F.lit(False)).alias("_again"),
         F.coalesce(F.lead("content").over(same) == F.col("content"), F.lit(False)).alias("_follows"),
         (F.min("content").over(all_) != F.max("content").over(all_)).alias("_mixed"))
-    met = spans.select(*KEY, F.struct("start", "count", (F.col("_again") | F.col("_follows")).alias("repeated"), (F.col("_mixed") & ~F.col("_again")).alias("sort")).alias("span"))
+    start, count = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"), F.shiftright("place", 32).cast("int").alias("count")
+    met = spans.select(*KEY, F.struct(start, count, (F.col("_again") | F.col("_follows")).alias("repeated"), (F.col("_mixed") & ~F.col("_again")).alias("sort")).alias("span"))
     by_text = met.where("span.repeated or span.sort").groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
     suffixes = _open_suffixes(texts.join(by_text, list(KEY)).select(*KEY, "text", "copies", "spans"), length)
     repeated = _sort_suffixes(suffixes).groupBy(*KEY).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
