@@ -39,12 +39,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs twice out of all texts; documents with nothing left go."""
-    changed = remove_repeated_strings(docs).where("n_removed > 0").select(*(F.col(c).alias(f"_{c}") for c in KEY), "kept")
+    changed = remove_repeated_strings(docs).where("n_removed > 0").select(*(F.col(c).alias(f"_{c}") for c in KEY), F.col("kept").alias("_kept"))
     key, size = text_keys()
     joined = docs.join(changed, (key == F.col("_text_key")) & (size == F.col("_n_bytes")), "left")
     # A cut can fall inside a character; its remains become replacement characters, which go too.
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cleaned = joined.where("kept is null or octet_length(kept) > 0").withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(rest))
+    rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cleaned = joined.where("_kept is null or octet_length(_kept) > 0").withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(rest))
     return _recount(cleaned.select(docs.columns))
 
 
