@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -31,8 +31,9 @@ from starmart.sources.tables import read_table
 BANDS, ROWS = 25, 5
 #: A part of a group holds about this many documents and bytes of shingle sets at most, and a task two parts.
 PART_MEMBERS, PART_BYTES = 1000, 8 << 20
-#: Group lists up to this many rows (about 100 MB) are sent to every task; longer ones are joined by shuffling.
-MAX_BROADCAST_ROWS = 500_000
+#: Bits of the filter that finds group members among all documents: 16 MB at most, sent to every task. More members
+#: than it tells apart only mean that more texts reach the exact join behind it.
+FILTER_BITS = 1 << 27
 _SMALL, _CAPS = np.uint64(1), np.arange(256, dtype=np.uint8)
 _CAPS[65:91] += 32
 
@@ -130,19 +131,43 @@ def _links(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
         compare(int(rest[0]))
 
 
+def _filter_place(node: Column) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS)) + 1
+
+
+def possible_members(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``documents`` (node, text) whose node may be in ``members`` (node): all that are, and few others."""
+    place = _filter_place(F.col("node"))
+    bitmaps = (members.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0
+    return (documents.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .where(is_set).select("node", "text"))
+
+
 def find_links(classes: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between classes (node, bands) that join every two classes with alike sets."""
+    """Confirmed links (a, b) between classes (node, n_shingles, bands) that join every two classes with alike sets."""
     spark = classes.sparkSession
     folder = work_path(spark, "near_duplicates")
-    entries = classes.select("node", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
-    buckets.write.parquet(f"{folder}/buckets")
-    buckets = spark.read.schema("band long, head long").parquet(f"{folder}/buckets")
-    entries.join(buckets, "band").groupBy("node").agg(F.collect_set("head").alias("heads")).write.parquet(f"{folder}/groups")
-    groups = spark.read.schema("node long, heads array<long>").parquet(f"{folder}/groups")
 
-    members = F.broadcast(groups) if groups.count() <= MAX_BROADCAST_ROWS else groups
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    entries = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    buckets = stored(entries.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head"), "buckets")
+    members = stored(entries.join(buckets, "band").select("node", "n_shingles", "head").distinct(), "members")
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / PART_MEMBERS), F.ceil(F.sum("n_shingles") * 8 / PART_BYTES)).cast("int")
+    # Stored rows on both sides let adaptive execution split the members of a large group over tasks.
+    large = stored(members.groupBy("head").agg(parts.alias("parts")).where("parts > 1"), "large")
+    groups = stored(members.join(large, "head", "left").groupBy("node")
+                    .agg(F.collect_list(F.struct("head", F.coalesce("parts", F.lit(1)).alias("parts"))).alias("heads")), "groups")
+
+    texts = possible_members(documents.select(F.col("doc_id").cast("long").alias("node"), "text"), groups)
+    texts = texts.join(groups.hint("merge"), "node")
+    heads = groups.schema["heads"].dataType.simpleString()
 
     def measure(batches):
         for batch in batches:
@@ -151,15 +176,10 @@ def find_links(classes: DataFrame, documents: DataFrame, shingle: int, percent:
                 sets = [shingles(t.as_py(), shingle).tobytes() for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary()), part.column(2)], names=["node", "shingles", "heads"])
 
-    sets = texts.mapInArrow(measure, "node long, shingles binary, heads array<long>")
-    sized = sets.select("node", "shingles", F.explode("heads").alias("head"))
-    weights = groups.join(classes.select("node", "n_shingles"), "node").select(F.explode("heads").alias("head"), "n_shingles")
-    parts = F.greatest(F.ceil(F.count(F.lit(1)) / PART_MEMBERS), F.ceil(F.sum("n_shingles") * 8 / PART_BYTES)).cast("int")
-    large = weights.groupBy("head").agg(parts.alias("parts")).where("parts > 1")
+    sized = texts.mapInArrow(measure, f"node long, shingles binary, heads {heads}").select("node", "shingles", F.inline("heads"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))
-    dealt = (sized.join(large, "head", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("pair", F.explode(others)).select("head", "pair.i", "pair.j", "node", "shingles"))
+    dealt = sized.withColumn("pair", F.explode(others)).select("head", "pair.i", "pair.j", "node", "shingles")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches):
