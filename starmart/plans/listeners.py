@@ -79,6 +79,27 @@ def songs_heard_together(log: DataFrame, companions: int = 10) -> DataFrame:
     return best.join(songs, "number").join(names, "other").select("artist", "song", "rank", "other_artist", "other_song", "sessions")
 
 
+def listening_dashboard_cube(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Plays, listeners and songs by month, region, gender and level, with every subtotal.
+
+    ``summed_over`` names the dimensions that a row adds up; in the others, null is a value. Plays are first
+    reduced to one row per listener and one per song within each combination, and only these are expanded for the subtotals.
+    """
+    dimensions = ["month", "region", "gender", "level"]
+    month = F.date_format(epoch_ms_to_timestamp("start_time"), "yyyy-MM")
+    region = F.trim(F.substring_index("location", ",", -1))
+    plays = fact.groupBy(month.alias("month"), region.alias("region"), "level", "user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    known = plays.join(users.select("user_id", "gender"), "user_id", "left")
+    listener = F.struct("user_id", F.lit(None).cast("string").alias("song_id"), "plays")
+    song = F.struct(F.lit(None).cast("int").alias("user_id"), "song_id", F.lit(0).cast("long").alias("plays"))
+    reduced = (known.select(*dimensions, F.inline(F.array(listener, song))).groupBy(*dimensions, "user_id", "song_id")
+               .agg(F.sum("plays").alias("plays")))
+    summed = F.concat_ws(",", *(F.when(F.grouping(c) == 1, F.lit(c)) for c in dimensions))
+    return (reduced.cube(*dimensions).agg(summed.alias("summed_over"), F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"),
+                                          F.count_distinct("song_id").alias("songs"))
+            .select("summed_over", *dimensions, "plays", "listeners", "songs"))
+
+
 # --------------------------------------------------------------------------- job entry points
 
 def run_dim_users_history(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +112,8 @@ def run_listener_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def run_songs_heard_together(spark: SparkSession, root: str) -> DataFrame:
     return songs_heard_together(read_table(spark, root, "listen_log"))
+
+
+def run_listening_dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    log = read_table(spark, root, "listen_log")
+    return listening_dashboard_cube(music.songplays_rows(log, read_table(spark, root, "song_catalog")), music.dim_users_latest(log))

@@ -1,4 +1,4 @@
-"""Jobs that keep stored music stars right: appends, later matches, erasure, and checks of references.
+"""Jobs that keep logs and stored music stars right: appends, later matches, erasure, missing sessions, and checks.
 
 Stored tables are never changed in place. A job writes its result to a new folder, or appends files to a catalogue table, so
 readers keep a whole table while it runs and a failed run leaves the old one.
@@ -7,11 +7,12 @@ readers keep a whole table while it runs and a failed run leaves the old one.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import epoch_ms_to_second, int_of_decimal_text
+from starmart.functions.columns import epoch_ms_to_second, epoch_ms_to_timestamp, int_of_decimal_text
 from starmart.operators.keys import dense_sequence, sort_key
 from starmart.operators.layout import append_by_position, create_database, create_table, save_table
 from starmart.plans import music
@@ -23,6 +24,8 @@ from starmart.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+HOUR_MS = 3_600_000
+
 
 # --------------------------------------------------------------------------- references
 
@@ -175,6 +178,64 @@ def erase_listeners(tables: dict[str, DataFrame], erased: DataFrame, out: str) -
 
 # --------------------------------------------------------------------------- job entry points
 
+def star_build_comparison(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Songplays, matched songplays, listeners and songs per UTC day in each of the four builds of the fact."""
+    events, records = music.stage_log(log), music.stage_catalog(catalog)
+    started = epoch_ms_to_timestamp("start_time")
+    builds = {
+        "row": (music.songplays_rows(log, catalog), started),
+        "warehouse": (music.all_pages_matched(events, records).distinct(), started),
+        "lake": (music.songplays_partitioned_rows(log, catalog), started),
+        "hourly": (music.hashed_fact(events, records), F.col("start_time")),
+    }
+    days = [fact.groupBy(F.lit(name).alias("build"), time.cast("date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("songplays"), F.count("artist_id").alias("matched"), F.count_distinct("user_id").alias("listeners"),
+                 F.count_distinct("song_id").alias("songs")) for name, (fact, time) in builds.items()]
+    return reduce(DataFrame.unionByName, days)
+
+
+def sessions_of_neighbours(log: DataFrame) -> DataFrame:
+    """(user_id, ts, session_id) of lines without a session whose neighbours in time, on both sides, all carry the same one.
+
+    Neighbours are looked up within each user's hours first, and only one row per hour is ordered per user, so a user with a large
+    share of the log spreads over many tasks. ``log`` needs the columns user_id, ts and sessionId.
+    """
+    lines = log.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    times = (lines.groupBy("user_id", F.floor(F.col("ts") / HOUR_MS).alias("hour"), "ts")
+             .agg(F.min("sessionId").alias("low"), F.max("sessionId").alias("high"), F.count_if(F.col("sessionId").isNull()).alias("open")))
+    known = F.when(F.col("low").isNotNull(), F.struct("low", "high"))
+    by_time = Window.partitionBy("user_id", "hour").orderBy("ts")
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    start, now, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    near = times.select("user_id", "hour", "ts", "open", F.last(known, True).over(by_time.rowsBetween(start, now)).alias("before"),
+                        F.first(known, True).over(by_time.rowsBetween(now, end)).alias("after"))
+    known_at = F.when(F.col("low").isNotNull(), F.col("ts"))
+    hours = times.groupBy("user_id", "hour").agg(F.min_by(known, known_at).alias("first"), F.max_by(known, known_at).alias("last"))
+    far = hours.select("user_id", "hour", F.last("last", True).over(by_hour.rowsBetween(start, -1)).alias("earlier"),
+                       F.first("first", True).over(by_hour.rowsBetween(1, end)).alias("later"))
+    found = near.where("open > 0").join(far, ["user_id", "hour"]).select("user_id", "ts", F.coalesce("before", "earlier").alias("before"),
+                                                                         F.coalesce("after", "later").alias("after"))
+    return found.where("before = after and before.low = before.high").select("user_id", "ts", F.col("before.low").alias("session_id"))
+
+
+def missing_sessions_restored(log: DataFrame, out: str) -> DataFrame:
+    """Write the whole log with missing sessions restored where neighbouring lines agree on one; returns the lines that lacked one.
+
+    Lines with a session are never changed, and lines without a user or time can't be placed. ``restored`` in the written log is null for
+    both, else whether a session was found.
+    """
+    typed = log.withColumn("user_id", int_of_decimal_text("userId"))
+    open_line = F.col("sessionId").isNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    found = typed.where(open_line).drop("sessionId").join(sessions_of_neighbours(typed), ["user_id", "ts"], "left").withColumnRenamed("session_id", "sessionId")
+    others = typed.where(~open_line).withColumn("restored", F.lit(None).cast("boolean"))
+    whole = replace_parquet(others.unionByName(found.withColumn("restored", F.col("sessionId").isNotNull())), f"{out}/log")
+    lines = whole.where("restored is not null")
+    counts = replace_parquet(lines.groupBy("restored").agg(F.count(F.lit(1)).alias("lines")), f"{out}/counts")
+    for row in counts.collect():  # two rows at most
+        logger.info("%d lines without a session: %s", row["lines"], "restored" if row["restored"] else "left open")
+    return lines.select("user_id", "ts", "itemInSession", "page", "source_file", F.col("sessionId").alias("session_id"))
+
+
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
 
@@ -209,3 +270,11 @@ def run_listener_erasure(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
     tables = row_star_load(spark, log, catalog, work_path(spark, "row_star"))
     return erase_listeners(tables, cancelled_listeners(log), work_path(spark, "erased"))[0]["songplays"]
+
+
+def run_star_build_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return star_build_comparison(*_inputs(spark, root))
+
+
+def run_missing_sessions_restored(spark: SparkSession, root: str) -> DataFrame:
+    return missing_sessions_restored(read_table(spark, root, "listen_log"), work_path(spark, "restored_sessions"))

@@ -276,8 +276,8 @@ def songplays_all_pages(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return songplays_all_pages_of_staged(stage_log(log), stage_catalog(catalog))
 
 
-def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFrame:
-    """:func:`songplays_all_pages` over staged events and staged catalogue records."""
+def all_pages_matched(events: DataFrame, cat: DataFrame) -> DataFrame:
+    """Staged events with user and time, matched to staged catalogue records in whole seconds; repeats stay."""
     # Events without a song match nothing. A key of their own spreads them over tasks; as nulls they would share one.
     no_song = F.col("song").isNull() | F.col("artist").isNull() | F.col("length").isNull()
     own_key = F.xxhash64("ts", "userId", "sessionId", "itemInSession")
@@ -288,9 +288,14 @@ def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFram
     cond = ((events.event_key == cat.record_key) & (events.song == cat.title) & (events.artist == cat.artist_name)
             & (whole_seconds(events.length) == whole_seconds(cat.duration)))
     joined = events.join(cat, cond, "left")
-    rows = joined.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id",
+    return joined.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id",
                          "artist_id", F.col("sessionId").alias("session_id"), "location",
                          F.col("userAgent").alias("user_agent"))
+
+
+def songplays_all_pages_of_staged(events: DataFrame, cat: DataFrame) -> DataFrame:
+    """:func:`songplays_all_pages` over staged events and staged catalogue records."""
+    rows = all_pages_matched(events, cat)
     order = sort_key(ALL_PAGES_ORDER, nulls_last=False)
     # Equal rows share a range partition, so the distinct and the numbering reuse one shuffle.
     distinct = rows.repartitionByRange(*order).distinct()

@@ -52,3 +52,15 @@ def test_songs_heard_together(spark, monkeypatch, part):
         best = sorted((-n, b) for (a, b), n in shared.items() if a == song)[:10]
         expected += [(*song, rank, *other, -n) for rank, (n, other) in enumerate(best, 1)]
     assert sorted(tuple(r) for r in listeners.songs_heard_together(make_log(spark, plays)).collect()) == sorted(expected)
+
+
+def test_dashboard_cube_keeps_unknown_values_apart_from_subtotals(spark):
+    """Plays invented for the test: two listeners, one of unknown gender, in two regions."""
+    fact = spark.createDataFrame([(0, "free", 1, "S1", "Here, XX"), (0, "free", 1, "S1", "Here, XX"), (0, "paid", 1, None, "There, YY"), (0, "free", 2, "S1", None)],
+                                 "start_time long, level string, user_id int, song_id string, location string")
+    users = spark.createDataFrame([(1, "F"), (2, None)], "user_id int, gender string")
+    rows = {tuple(r)[:5]: tuple(r)[5:] for r in listeners.listening_dashboard_cube(fact, users).collect()}
+    assert rows["month,region,gender,level", None, None, None, None] == (4, 2, 1)
+    assert rows["month,region,level", None, None, None, None] == (1, 1, 1) and rows["month,region,level", None, None, "F", None] == (3, 1, 1)
+    assert rows["", "1970-01", "XX", "F", "free"] == (2, 1, 1) and rows["", "1970-01", "YY", "F", "paid"] == (1, 1, 0)
+    assert len({r[0] for r in rows}) == 16

@@ -76,3 +76,25 @@ def test_erased_listeners_are_in_no_current_file(spark, scratch):
         assert spark.read.parquet(*kept[name].inputFiles()).where(F.col(key) == 8).count() == 0
     again, removed = maintenance.erase_listeners(kept, maintenance.cancelled_listeners(log), f"{scratch}/twice")
     assert set(removed.values()) == {0} and rows(again["songplays"]) == rows(kept["songplays"])
+
+
+def test_sessions_are_restored_only_between_equal_neighbours(spark, scratch):
+    hour = maintenance.HOUR_MS
+    known = [(0, 1), (5 * hour, 1), (5 * hour + 10, 2), (9 * hour, 2), (9 * hour, 3)]
+    open_lines = {1: 1, 4 * hour: 1, 5 * hour: 1, 5 * hour + 5: None, 5 * hour + 10: 2, 7 * hour: None, 9 * hour: None, 10 * hour: None}
+    lines = [{"ts": t, "sessionId": s} for t, s in known] + [{"ts": t, "sessionId": None} for t in open_lines]
+    lines += [{"ts": 1, "sessionId": None}, {"ts": None, "sessionId": None}, {"ts": 1, "sessionId": None, "userId": "x"}, {"ts": 1, "sessionId": None, "userId": "8"}]
+    log = make_log(spark, lines)
+    rows = maintenance.missing_sessions_restored(log, scratch).collect()
+    assert sorted((r.user_id, r.ts, r.session_id) for r in rows if r.user_id == 7) == sorted([(7, t, s) for t, s in open_lines.items()] + [(7, 1, 1)])
+    assert [r.session_id for r in rows if r.user_id == 8] == [None]
+    assert spark.read.parquet(f"{scratch}/log").count() == log.count()
+    assert {r.restored: r.lines for r in spark.read.parquet(f"{scratch}/counts").collect()} == {True: 5, False: 5}
+
+
+def test_builds_are_compared_by_day(spark):
+    """A repeated play with a song of two catalogue ids: the builds count it differently."""
+    log = make_log(spark, [{}, {}, {"page": "Home", "song": None}])
+    catalog = make_catalog(spark, [{"song_id": "S1"}, {"song_id": "S2"}])
+    rows = {r.build: (r.songplays, r.matched, r.listeners, r.songs) for r in maintenance.star_build_comparison(log, catalog).collect()}
+    assert rows == {"row": (2, 2, 1, 1), "warehouse": (3, 2, 1, 2), "lake": (4, 4, 1, 2), "hourly": (4, 4, 1, 2)}
