@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starmart.plans import listeners, load_jobs, maintenance, music, music_reports, session_tables, star_jobs, travel
+from starmart.plans import listeners, load_jobs, maintenance, music, music_reports, session_tables, star_jobs, travel, travel_reports
 
-MODULES = (music, music_reports, session_tables, travel, star_jobs, load_jobs, listeners, maintenance)
+MODULES = (music, music_reports, session_tables, travel, star_jobs, load_jobs, listeners, maintenance, travel_reports)
 
 
 def jobs() -> dict:
