@@ -151,3 +151,10 @@ def test_event_extract_csv_matches_extract(spark):
     got = session_tables.run_event_extract_csv(spark, root)
     _, want = duckdb_frame(root, reference_sql("event_extract"))
     assert normalise([tuple(r) for r in got.collect()]) == normalise(want)
+
+
+def test_compressed_json_files_are_read_too(spark, scratch):
+    spark.range(3).selectExpr("id AS n").write.json(f"{scratch}/logs/a", compression="gzip")
+    spark.range(3, 5).selectExpr("id AS n").write.json(f"{scratch}/logs/b")
+    for df in (scan_json_tree(spark, f"{scratch}/logs", "n long"), scan_json_paths(spark, f"{scratch}/logs", [("n", "$.n", "long")])):
+        assert sorted(r.n for r in df.collect()) == [0, 1, 2, 3, 4]
