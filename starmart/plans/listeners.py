@@ -21,14 +21,20 @@ def dim_users_history(log: DataFrame) -> DataFrame:
     """One row per period in which a user's name, gender and level stayed the same.
 
     Plays are first reduced to runs of equal state within each user's hours, so a user with a large share of all plays
-    spreads over as many tasks as they have active hours. Only these runs are ordered per user.
+    spreads over as many tasks as they have active hours. An hour with one state is one run; only the plays of other
+    hours are put in order. Only runs are ordered per user.
     """
     p = music.accepted_plays(log).withColumn("hour", F.floor(F.col("ts") / HOUR_MS))
     state = F.struct(*STATE)
+    states = (p.groupBy("userId", "hour", *STATE).agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("plays"))
+              .withColumn("states", F.count(F.lit(1)).over(Window.partitionBy("userId", "hour"))))
+    whole = states.where("states = 1").select("userId", "hour", F.lit(1).cast("long").alias("run"), state.alias("state"), "ts", "plays")
+    p = p.join(states.where("states > 1").select("userId", "hour"), ["userId", "hour"], "left_semi")
     in_hour = Window.partitionBy("userId", "hour").orderBy(*sort_key(["ts", "sessionId", "itemInSession", *STATE]))
     begins = ~state.eqNullSafe(F.lag(state).over(in_hour))
     runs = (p.withColumn("state", state).withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_hour))
-            .groupBy("userId", "hour", "run").agg(F.first("state").alias("state"), F.min("ts").alias("ts"), F.count(F.lit(1)).alias("plays")))
+            .groupBy("userId", "hour", "run").agg(F.first("state").alias("state"), F.min("ts").alias("ts"), F.count(F.lit(1)).alias("plays"))
+            .unionByName(whole))
     per_user = Window.partitionBy("userId").orderBy("hour", "run")
     changes = ~F.col("state").eqNullSafe(F.lag("state").over(per_user))
     periods = (runs.withColumn("changes", changes.cast("int")).withColumn("version", F.sum("changes").over(per_user).cast("int"))

@@ -64,3 +64,11 @@ def test_dashboard_cube_keeps_unknown_values_apart_from_subtotals(spark):
     assert rows["month,region,level", None, None, None, None] == (1, 1, 1) and rows["month,region,level", None, None, "F", None] == (3, 1, 1)
     assert rows["", "1970-01", "XX", "F", "free"] == (2, 1, 1) and rows["", "1970-01", "YY", "F", "paid"] == (1, 1, 0)
     assert len({r[0] for r in rows}) == 16
+
+
+def test_only_plays_of_hours_with_several_states_are_put_in_order(spark):
+    log = make_log(spark, [{"ts": 0}, {"ts": 1}, {"ts": 3_600_000}, {"ts": 3_600_001, "level": "paid"}, {"ts": 3_600_002}])
+    history = listeners.dim_users_history(log)
+    assert "LeftSemi" in history._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.version, r.level, r.valid_from, r.plays) for r in history.orderBy("version").collect()] == [
+        (1, "free", 0, 3), (2, "paid", 3_600_001, 1), (3, "free", 3_600_002, 1)]
