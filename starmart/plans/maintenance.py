@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import epoch_ms_to_second, epoch_ms_to_timestamp, int_of_decimal_text
+from starmart.operators.joins import spread_frequent_keys
 from starmart.operators.keys import dense_sequence, sort_key
 from starmart.operators.layout import append_by_position, create_database, create_table, save_table
 from starmart.plans import music
@@ -85,7 +86,8 @@ def rematch_plays(unmatched: DataFrame, songs: DataFrame, artists: DataFrame) ->
     """Match stored plays without a song (fact columns and what was heard) again, against all stored songs and artists."""
     best = music.best_matches(music.join_artist_names(songs, artists)).checkpoint(eager=True)
     found = best.select(F.col("title").alias("song"), F.col("name").alias("artist"), F.col("duration").alias("length"), "song_id", "artist_id")
-    return unmatched.drop("song_id", "artist_id").join(found, HEARD, "left").select(*music.FACT_COLUMNS, *HEARD)
+    plays, found = spread_frequent_keys(unmatched.drop("song_id", "artist_id"), found, HEARD[:2], HEARD[:2], ["songplay_id"])
+    return plays.join(found, [*HEARD, "slot"], "left").select(*music.FACT_COLUMNS, *HEARD)
 
 
 def late_catalog_rematch(spark: SparkSession, log: DataFrame, first: DataFrame, later: DataFrame, out: str) -> dict[str, DataFrame]:
