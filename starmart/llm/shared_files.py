@@ -6,19 +6,13 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
+
+from starmart.sources.locations import locate
 
 #: Tasks hand rows to Spark in batches of about this many bytes.
 BATCH_BYTES = 2 << 20
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a URI, as Spark writes it (``file:/x``, ``hdfs://host/x``) or a plain path."""
-    if uri.startswith("file:"):
-        uri = "/" + uri[5:].lstrip("/")
-    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
-
-
 def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """A file that no other attempt of a task writes to, so a repeated task never spoils a finished one."""
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"

@@ -28,7 +28,7 @@ from starmart.operators.tables import VersionedTable
 from starmart.plans import music
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
 from starmart.session import work_path
-from starmart.sources.files import replace_parquet, write_parquet
+from starmart.sources.files import replace_parquet, write_parquet, write_parquet_folders
 from starmart.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -136,9 +136,9 @@ def quarantine_plays(log: DataFrame, out: str) -> dict[str, DataFrame]:
 
 # --------------------------------------------------------------------------- lake star
 
-def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str,
-                    songs_partition_by: tuple[str, ...] = LAKE_TABLES["songs"].partition_by) -> dict[str, DataFrame]:
-    """Overwrite the five lake tables at ``out`` and return them read back with their specs.
+def write_lake_star(log: DataFrame, catalog: DataFrame, out: str,
+                    songs_partition_by: tuple[str, ...] = LAKE_TABLES["songs"].partition_by) -> None:
+    """Overwrite the five lake tables at ``out``.
 
     The catalogue is projected once and kept (memory, then disk) for its three uses.
     Songs are partitioned by (year, artist_id) by default, one folder per artist and
@@ -148,8 +148,7 @@ def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
                          "artist_location", "artist_name", "title", "duration", "year", "source_file")
     cat = cat.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        songs = music.dim_songs_distinct(cat)
-        write_parquet(songs, f"{out}/songs", songs_partition_by)
+        write_parquet_folders(music.dim_songs_distinct(cat), f"{out}/songs", songs_partition_by)
         write_parquet(music.dim_artists_distinct(cat), f"{out}/artists")
         write_parquet(music.dim_users_distinct(log), f"{out}/users")
         time_rows = music.dim_time_millis(log, weekday="sunday1")
@@ -158,7 +157,18 @@ def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
                       LAKE_TABLES["songplays"].partition_by)
     finally:
         cat.unpersist()
-    tables = {name: spark.read.schema(spec.schema).parquet(f"{out}/{name}") for name, spec in LAKE_TABLES.items()}
+
+
+def read_lake_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One written lake table with its spec's types; Spark lists all its folders first, which takes long for songs."""
+    return spark.read.schema(LAKE_TABLES[name].schema).parquet(f"{out}/{name}")
+
+
+def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str,
+                    songs_partition_by: tuple[str, ...] = LAKE_TABLES["songs"].partition_by) -> dict[str, DataFrame]:
+    """Overwrite the five lake tables at ``out`` (see :func:`write_lake_star`) and return them read back with their specs."""
+    write_lake_star(log, catalog, out, songs_partition_by)
+    tables = {name: read_lake_table(spark, out, name) for name in LAKE_TABLES}
     if tuple(songs_partition_by) != LAKE_TABLES["songs"].partition_by:
         tables["songs"] = spark.read.parquet(f"{out}/songs")
     return tables
@@ -300,7 +310,9 @@ def run_row_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lake_star_build(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
-    return lake_star_build(spark, log, catalog, work_path(spark, "lake_star"))["songplays"]
+    out = work_path(spark, "lake_star")
+    write_lake_star(log, catalog, out)
+    return read_lake_table(spark, out, "songplays")
 
 
 def run_songplays_partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +326,7 @@ def run_songplays_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def run_output_validation_report(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
     out = work_path(spark, "lake_star")
-    lake_star_build(spark, log, catalog, out)
+    write_lake_star(log, catalog, out)
     return output_validation_report(spark, out)
 
 

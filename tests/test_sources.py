@@ -4,7 +4,14 @@ import os
 
 import pytest
 
-from starmart.sources.files import scan_csv_tree, scan_json_paths, scan_json_tree, write_csv_quoted
+from starmart.sources.files import (
+    scan_csv_tree,
+    scan_json_paths,
+    scan_json_tree,
+    write_csv_quoted,
+    write_parquet,
+    write_parquet_folders,
+)
 from starmart.sources.jdbc import read_jdbc_ranges, write_jdbc
 from starmart.sources.labels import code_label_lookup, read_dictionary_lines
 from starmart.sources.tables import align_columns
@@ -158,3 +165,18 @@ def test_compressed_json_files_are_read_too(spark, scratch):
     spark.range(3, 5).selectExpr("id AS n").write.json(f"{scratch}/logs/b")
     for df in (scan_json_tree(spark, f"{scratch}/logs", "n long"), scan_json_paths(spark, f"{scratch}/logs", [("n", "$.n", "long")])):
         assert sorted(r.n for r in df.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_parquet_folders_are_those_of_sparks_writer(spark, scratch):
+    rows = [("a", 1, "x/y"), ("b", 1, "x=1 %[é]"), ("c", None, None), ("d", None, ""), ("e", 2, "x/y"), ("f", 1, "x/y")]
+    df = spark.createDataFrame(rows, "name string, year int, artist string")
+    write_parquet(df, f"{scratch}/spark", ("year", "artist"))
+    write_parquet_folders(df.limit(2), f"{scratch}/arrow", ("year", "artist"))
+    write_parquet_folders(df, f"{scratch}/arrow", ("year", "artist"))
+    folders = [{os.path.relpath(d, f"{scratch}/{w}") for d, _, files in os.walk(f"{scratch}/{w}") if any(f.endswith(".parquet") for f in files)}
+               for w in ("spark", "arrow")]
+    assert folders[0] == folders[1] and len(folders[0]) == 4
+    read = [spark.read.parquet(f"{scratch}/{w}") for w in ("spark", "arrow")]
+    assert read[0].schema == read[1].schema
+    assert sorted(map(str, read[0].collect())) == sorted(map(str, read[1].collect()))
+    assert not [f for _, _, files in os.walk(f"{scratch}/arrow/year=1") for f in files if not f.endswith(".parquet")]
