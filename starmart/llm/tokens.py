@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from functools import lru_cache
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 
@@ -25,18 +27,27 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _is_word(text: str) -> bool:
+    """Whether the text is letters only and stays so in the vocabulary's form (İ, for one, gets a loose dot)."""
+    return text.isalpha() and (text.isascii() or normalize("NFC", text).lower().isalpha())
+
+
 class ChunkEncoder:
     """Encodes texts with one vocabulary file. ``encode`` gives ids as little-endian uint32 bytes."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._model = Tokenizer.from_file(path)
+        # Splits at spaces only, which gives words of letters the same ids in less time.
+        self._words = Tokenizer(self._model.model)
+        self._words.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         size = self._model.get_vocab_size(with_added_tokens=True)
         self._ends = np.array([(self._model.id_to_token(i) or "").endswith(_WORD_END) for i in range(size)])
         self._known: dict[str, bytes] = {"": b""}
-        self._marks = dict(zip(",.", self._encode_each([",", "."])))
 
     def _encode_each(self, chunks: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._model.encode_batch_fast(chunks, add_special_tokens=False)]
@@ -45,7 +56,7 @@ class ChunkEncoder:
         """Words of letters only: encoded as lines of many words and cut after each word's last token."""
         out: list[bytes] = []
         lines = [words[i:i + 250] for i in range(0, len(words), 250)]
-        for line, e in zip(lines, self._model.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+        for line, e in zip(lines, self._words.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             cuts = (np.flatnonzero(self._ends[ids]) * 4 + 4).tolist()
             if len(cuts) == len(line):
@@ -53,25 +64,26 @@ class ChunkEncoder:
                 for end in cuts:
                     out.append(data[start:end])
                     start = end
-            else:  # a letter whose lower case is more than letters
+            else:  # a word without an end of its own
                 out += self._encode_each(line)
         return out
 
     def _learn(self, chunks: set[str]) -> None:
-        """A word followed by a comma or full stop has the word's ids and then the mark's."""
-        known, marks = self._known, self._marks
+        """A word followed by punctuation has the word's ids and then those of the punctuation alone."""
+        known = self._known
         words, rest = [], []
         for c in chunks:
-            stem, mark = (c[:-1], c[-1]) if c[-1] in marks else (c, "")
-            if stem.isalpha():
-                words.append((c, stem.lower() if c.isascii() else stem, mark))
+            stem = c.rstrip(punctuation)
+            if _is_word(stem):
+                words.append((c, stem.lower() if c.isascii() else stem, c[len(stem):]))
             else:
                 rest.append(c)
         new = list({stem for _, stem, _ in words if stem not in known})
         known.update(zip(new, self._encode_words(new)))
-        for c, stem, mark in words:
-            known[c] = known[stem] + marks[mark] if mark else known[stem]
+        rest += {mark for _, _, mark in words if mark not in known}
         known.update(zip(rest, self._encode_each(rest)))
+        for c, stem, mark in words:
+            known[c] = known[stem] + known[mark]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text, without special tokens; null and empty texts have none."""

@@ -258,3 +258,8 @@ def test_counts_follow_edits(spark, rows):
 
 def test_encoder_equals_the_library(rows):
     assert [zlib.crc32(b) for b in encoder(model_path()).encode(t for _, t in rows)] == [zlib.crc32(np.array(ids_of(t), "<u4").tobytes()) for _, t in rows]
+
+
+def test_encoder_splits_letters_that_change_form_as_the_library_does():
+    texts = ["İstanbul İ. İ, İ!", "\u0958\u0915 \u0958. \ufb1d", "word*** word.,! it's' x'' <|endoftext|>. ΑΣ*** Å? -- -,"]
+    assert encoder(model_path()).encode(texts) == [np.array(ids_of(t), "<u4").tobytes() for t in texts]
