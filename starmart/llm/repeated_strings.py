@@ -82,8 +82,11 @@ def _find_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated runs that are settled (``settled``), and single suffixes to sort with their first two tokens."""
-    schema = pa.schema([*_KEY_TYPES, ("count", pa.int32()), ("settled", pa.bool_()), ("first", pa.int64()), ("second", pa.int64()), ("start", pa.int32())])
+    """Repeated runs that are settled, and single suffixes to sort with their first two tokens.
+
+    ``place`` holds the number of starts and, in the low 32 bits, the first one; that of settled runs has all bits inverted.
+    """
+    schema = pa.schema([*_KEY_TYPES, ("first", pa.int64()), ("second", pa.int64()), ("place", pa.int64())])
     half = length // 2
 
     def run(batches):
@@ -116,29 +119,31 @@ def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
                 extra[int(i)] = start[met[owner[met] == i]]
             # One of those that have met here stands for them elsewhere. Rows of one text stay together and compress well.
             keep = np.sort(order[np.concatenate([[True], ~same])])
-            take, n = pa.array(owner[keep]), len(keep)
-            yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(np.ones(n), pa.int32()), pa.array(np.zeros(n, bool)),
-                                              pa.array(first[keep]), pa.array(second[keep]), pa.array(start[keep], pa.int32())], schema=schema)
+            take = pa.array(owner[keep])
+            yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(first[keep]), pa.array(second[keep]),
+                                              pa.array(1 << 32 | start[keep])], schema=schema)
         rows = []
         for i, places in known:
             for a, n in zip(*(x.tolist() for x in _runs(np.unique(np.concatenate([places, extra.get(i, places[:0])]))))):
-                rows.append((int(keys[i]), part.column(1)[i].as_py(), n, True, int(keys[i]), 0, a))
+                rows.append((int(keys[i]), part.column(1)[i].as_py(), int(keys[i]), 0, ~(n << 32 | a)))
         yield from in_batches(rows, schema)
 
-    return texts.mapInArrow(run, "text_key long, n_bytes long, count int, settled boolean, first long, second long, start int")
+    return texts.mapInArrow(run, "text_key long, n_bytes long, first long, second long, place long")
 
 
 def _sort_suffixes(suffixes: DataFrame) -> DataFrame:
     """Runs of repeated starts: the settled ones, and suffixes that have an equal neighbour in sorted order."""
-    schema = pa.schema([*_KEY_TYPES, ("start", pa.int32()), ("count", pa.int32())])
+    schema = pa.schema([*_KEY_TYPES, ("place", pa.int64())])
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        settled, first, second = (table.column(c).to_numpy() for c in ("settled", "first", "second"))
+        first, second, place = (table.column(c).to_numpy() for c in ("first", "second", "place"))
+        settled = place < 0
         order = np.lexsort((second, first, settled))  # the first token is in order; this sorts its ties
         first, second, open_ = first[order], second[order], ~settled[order]
         same = (first[1:] == first[:-1]) & (second[1:] == second[:-1]) & open_[1:] & open_[:-1]
         repeated = np.concatenate([same, [False]]) | np.concatenate([[False], same]) | ~open_
-        return table.select(schema.names).take(pa.array(order[repeated])).combine_chunks()
+        table = table.select(["text_key", "n_bytes"]).append_column("place", pa.array(np.where(settled, ~place, place)))
+        return table.take(pa.array(order[repeated])).combine_chunks()
 
     def run(batches):
         held = None
@@ -154,7 +159,7 @@ def _sort_suffixes(suffixes: DataFrame) -> DataFrame:
             yield from compare(held).to_batches()
 
     ordered = suffixes.repartitionByRange("first").sortWithinPartitions("first")
-    return ordered.mapInArrow(run, "text_key long, n_bytes long, start int, count int")
+    return ordered.mapInArrow(run, "text_key long, n_bytes long, place long")
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -173,7 +178,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     met = spans.select(*KEY, F.struct(start, count, (F.col("_again") | F.col("_follows")).alias("repeated"), (F.col("_mixed") & ~F.col("_again")).alias("sort")).alias("span"))
     by_text = met.where("span.repeated or span.sort").groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
     suffixes = _open_suffixes(texts.join(by_text, list(KEY)).select(*KEY, "text", "copies", "spans"), length)
-    repeated = _sort_suffixes(suffixes).groupBy(*KEY).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    repeated = _sort_suffixes(suffixes).groupBy(*KEY).agg(F.collect_list("place").alias("runs"))
 
     schema = pa.schema([*_KEY_TYPES, ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
@@ -187,8 +192,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
             return key, n, n, 1, b""
         if not runs.is_valid:
             return key, n, 0, 0, data
-        start = runs.values.field(0).to_numpy().astype(np.int64)
-        end = start + runs.values.field(1).to_numpy() - 1 + length
+        place = runs.values.to_numpy()
+        start = place & 0xFFFFFFFF
+        end = start + (place >> 32) - 1 + length
         order = np.argsort(start)
         start, end = start[order], np.maximum.accumulate(end[order])
         opens = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
