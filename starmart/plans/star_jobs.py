@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +27,9 @@ from starmart.operators.loads import load_mode, pick_first_and_last, pick_per_ke
 from starmart.operators.runs import run_lock
 from starmart.operators.tables import VersionedTable
 from starmart.plans import music
-from starmart.schemas import LAKE_TABLES, ROW_TABLES
+from starmart.schemas import LAKE_TABLES, ROW_TABLES, TableSpec
 from starmart.session import work_path
-from starmart.sources.files import replace_parquet, write_parquet, write_parquet_folders
+from starmart.sources.files import read_parquet_footers, replace_parquet, write_parquet, write_parquet_folders
 from starmart.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -174,21 +175,38 @@ def lake_star_build(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     return tables
 
 
+def _types(schema: StructType) -> list[tuple[str, str]]:
+    return sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
+
+
+def _validate_folders(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Row count, column count and schema check of a table in folders; every file's columns and every folder's value count."""
+    def unfit(name: str, kind: str) -> Column:
+        value = F.regexp_extract("file", f"(?:^|/){name}=([^/]*)/", 1)
+        return ~value.isin("", "__HIVE_DEFAULT_PARTITION__") & value.try_cast(kind).isNull()
+
+    unfits = reduce(Column.__or__, [unfit(c, spec.schema[c].dataType.simpleString()) for c in spec.partition_by])
+    kinds = read_parquet_footers(spark, path).groupBy("columns").agg(
+        F.sum("rows").alias("rows"), F.min("file").alias("file"), F.count_if(unfits).alias("unfit")).collect()  # one row per schema found
+    # Spark reads one file of each schema, with the columns that its folders stand for.
+    found = [_types(spark.read.option("basePath", path).parquet(f"{path}/{k['file']}").schema) for k in kinds]
+    ok = bool(kinds) and all(t == _types(spec.schema) for t in found) and not any(k["unfit"] for k in kinds)
+    return spark.createDataFrame([(sum(k["rows"] for k in kinds), max(map(len, found), default=0), ok)], "rows long, columns int, schema_ok boolean")
+
+
 def output_validation_report(spark: SparkSession, out: str) -> DataFrame:
     """Row and column counts of each written lake table and whether its schema matches the spec."""
     parts = []
     for name, spec in LAKE_TABLES.items():
-        written = spark.read.parquet(f"{out}/{name}")
-        actual = [(f.name, f.dataType.simpleString()) for f in written.schema.fields]
-        wanted = [(f.name, f.dataType.simpleString()) for f in spec.schema.fields]
-        ok = sorted(actual) == sorted(wanted)
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", F.lit(len(actual)).alias("columns"),
-            F.lit(ok).alias("schema_ok")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+        path = f"{out}/{name}"
+        if spec.partition_by:
+            part = _validate_folders(spark, path, spec)
+        else:
+            written = spark.read.parquet(path)
+            ok = _types(written.schema) == _types(spec.schema)
+            part = written.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(written.columns)).alias("columns"), F.lit(ok).alias("schema_ok"))
+        parts.append(part.select(F.lit(name).alias("table_name"), "rows", "columns", "schema_ok"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --------------------------------------------------------------------------- scheduled refresh

@@ -13,6 +13,7 @@ from starmart.operators.quality import QualityCheckError
 from starmart.operators.tables import VersionedTable
 from starmart.plans import load_jobs, music, star_jobs
 from starmart.schemas import LAKE_TABLES, ROW_TABLES
+from starmart.sources.files import read_parquet_footers, write_parquet, write_parquet_folders
 from starmart.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -79,6 +80,25 @@ def test_lake_build_writes_partitioned_tables_with_unique_ids(spark, scratch, od
     assert weekdays <= set(range(1, 8))
 
 
+def test_report_checks_every_file_of_a_table_in_folders(spark, scratch):
+    for name, spec in LAKE_TABLES.items():
+        empty = spark.createDataFrame([], spec.schema)
+        if name != "songs":
+            row = [None if f.name not in spec.partition_by else 1 for f in spec.schema.fields]
+            write_parquet(empty.union(spark.createDataFrame([tuple(row)], spec.schema)), f"{scratch}/{name}", spec.partition_by)
+    songs = spark.range(40).selectExpr("concat('S', id) song_id", "'t' title", "cast(1 as decimal(18,5)) duration",
+                                       "if(id = 7, null, cast(id % 3 as int)) year", "if(id = 9, '', concat('A/', id)) artist_id")
+    write_parquet_folders(songs, f"{scratch}/songs", ("year", "artist_id"))
+    files = read_parquet_footers(spark, f"{scratch}/songs")
+    assert files.count() == 40 and files.select("columns").distinct().count() == 1
+    report = {r.table_name: r for r in star_jobs.output_validation_report(spark, scratch).collect()}
+    assert [(r.rows, r.schema_ok) for r in report.values()] == [(1, True), (40, True), (1, True), (1, True), (1, True)]
+    assert report["songs"].columns == 5
+    songs.limit(1).select("song_id").write.parquet(f"{scratch}/songs/year=5/artist_id=B")
+    songs_row = star_jobs.output_validation_report(spark, scratch).where("table_name = 'songs'").first()
+    assert (songs_row.rows, songs_row.schema_ok) == (41, False)
+
+
 def test_day_slice_replaces_only_its_date(spark, scratch, odd_inputs):
     log, _ = odd_inputs
     staging = f"{scratch}/staging"
