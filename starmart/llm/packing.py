@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def difference(lengths: list[int], windows: int) -> list[list[int]]:
         shared = max(0, len(a) + len(b) - windows)
         merged = a[: len(a) - shared] + b[: len(b) - shared]
         merged += [(x + y, p + q) for (x, p), (y, q) in zip(a[len(a) - shared:], reversed(b[len(b) - shared:]))]
-        merged.sort(key=lambda w: -w[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         spread = merged[0][0] - (merged[-1][0] if len(merged) == windows else 0)
         heapq.heappush(heap, (-spread, tie, merged))
         tie += 1

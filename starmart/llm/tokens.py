@@ -70,38 +70,43 @@ class ChunkEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """A word followed by punctuation has the word's ids and then those of the punctuation alone."""
-        known = self._known
-        words, rest = [], []
+        known, stems, new, rest = self._known, {}, {}, []
         for c in chunks:
             stem = c.rstrip(punctuation)
-            if _is_word(stem):
-                words.append((c, stem.lower() if c.isascii() else stem, c[len(stem):]))
-            else:
+            if not _is_word(stem):
                 rest.append(c)
-        new = list({stem for _, stem, _ in words if stem not in known})
-        known.update(zip(new, self._encode_words(new)))
-        rest += {mark for _, _, mark in words if mark not in known}
+                continue
+            if c.isascii():
+                stem = stem.lower()
+            if stem not in known:
+                new[stem] = None
+            if stem != c:
+                stems[c] = stem
+        known.update(zip(new, self._encode_words(list(new))))
+        rest += {c[len(stem):] for c, stem in stems.items()} - known.keys()
         known.update(zip(rest, self._encode_each(rest)))
-        for c, stem, mark in words:
-            known[c] = known[stem] + known[mark]
+        for c, stem in stems.items():
+            known[c] = known[stem] + known[c[len(stem):]]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text, without special tokens; null and empty texts have none."""
         if len(self._known) > MAX_REMEMBERED:
             self._known = {"": b""}
-        get, found, gaps = self._known.get, [], []
+        get, found, gaps, new = self._known.get, [], [], set()
         for text in texts:
             chunks = text.replace("\n", " ").split(" ") if text else [""]
             ids = list(map(get, chunks))
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                gaps.append((ids, at, chunks[at]))
+            places = [i for i, x in enumerate(ids) if x is None]
+            if places:
+                missing = [chunks[i] for i in places]
+                new.update(missing)
+                gaps.append((ids, places, missing))
             found.append(ids)
-        if gaps:
-            self._learn({chunk for _, _, chunk in gaps})
-            for ids, at, chunk in gaps:
-                ids[at] = self._known[chunk]
+        if new:
+            self._learn(new)
+            for ids, places, missing in gaps:
+                for i, chunk in zip(places, missing):
+                    ids[i] = self._known[chunk]
         return [b"".join(ids) for ids in found]
 
 
