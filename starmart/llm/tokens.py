@@ -83,7 +83,7 @@ class ChunkEncoder:
             if stem != c:
                 stems[c] = stem
         known.update(zip(new, self._encode_words(list(new))))
-        rest += {c[len(stem):] for c, stem in stems.items()} - known.keys()
+        rest += {end for c, stem in stems.items() if (end := c[len(stem):]) not in known}
         known.update(zip(rest, self._encode_each(rest)))
         for c, stem in stems.items():
             known[c] = known[stem] + known[c[len(stem):]]

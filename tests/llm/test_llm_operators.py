@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (decontamination, fingerprints, near_duplicates, packing, repeated_strings, sentence_spans, token_counts,
                           token_files, toxicity, warc)
-from starmart.llm.tokens import encoder, model_path
+from starmart.llm.tokens import ChunkEncoder, encoder, model_path
 
 WORDS = [a + b for a in ("ba", "co", "di", "fu", "ge", "ly") for b in ("n", "rt", "sk", "lle", "mp")]
 
@@ -263,3 +263,14 @@ def test_encoder_equals_the_library(rows):
 def test_encoder_splits_letters_that_change_form_as_the_library_does():
     texts = ["İstanbul İ. İ, İ!", "\u0958\u0915 \u0958. \ufb1d", "word*** word.,! it's' x'' <|endoftext|>. ΑΣ*** Å? -- -,"]
     assert encoder(model_path()).encode(texts) == [np.array(ids_of(t), "<u4").tobytes() for t in texts]
+
+
+def test_encoder_looks_up_new_words_without_going_through_all_it_remembers():
+    class Remembered(dict):
+        def _all(self):
+            raise AssertionError("went through all remembered words")
+        keys = items = values = __iter__ = _all
+
+    model = ChunkEncoder(model_path())
+    model._known = Remembered(model._known)
+    assert model.encode(["word, other,", "word."]) == [np.array(ids_of(t), "<u4").tobytes() for t in ("word, other,", "word.")]
