@@ -3,12 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.sources.files import (
     scan_csv_tree,
     scan_json_paths,
     scan_json_tree,
     write_csv_quoted,
+    write_json_folders,
     write_parquet,
     write_parquet_folders,
 )
@@ -180,3 +182,11 @@ def test_parquet_folders_are_those_of_sparks_writer(spark, scratch):
     assert read[0].schema == read[1].schema
     assert sorted(map(str, read[0].collect())) == sorted(map(str, read[1].collect()))
     assert not [f for _, _, files in os.walk(f"{scratch}/arrow/year=1") for f in files if not f.endswith(".parquet")]
+
+
+def test_json_folders_are_written_by_the_tasks_that_hold_the_rows(spark, scratch):
+    rows = spark.range(0, 40, 1, 2).selectExpr("id", "concat('d', id % 5) day")
+    write_json_folders(rows, f"{scratch}/days", ["day"])
+    found = spark.read.schema("id long, day string").json(f"{scratch}/days")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    assert {r["count"] for r in found.select("day", F.input_file_name()).distinct().groupBy("day").count().collect()} == {2}
