@@ -62,7 +62,7 @@ class HourlyPlays:
         if not days:
             return
         touched = self.contributions.read().where(F.col("day").isin(days))
-        (hours_of(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (hours_of(touched).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.result_path))
 
     def result(self) -> DataFrame:

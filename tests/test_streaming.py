@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starmart.plans import music, session_tables, travel
 from starmart.sources.tables import read_table
-from starmart.streaming.hourly_plays import start_hourly_plays
+from starmart.streaming.hourly_plays import HourlyPlays, start_hourly_plays
 from starmart.streaming.query_tables import EVENT_CSV_DDL, start_query_tables_refresh
-from starmart.streaming.star_refresh import LOG_JSON_DDL, start_star_refresh
+from starmart.streaming.star_refresh import LOG_JSON_DDL, StarRefresh, start_star_refresh
 from starmart.streaming.travel_refresh import start_travel_refresh
 from tests.conftest import data_dir
 
@@ -139,7 +139,6 @@ def test_batch_log_compaction_reads_snapshot_plus_later_batches(spark, scratch):
 
 
 def test_ids_stay_unique_with_many_tasks_per_batch(spark, scratch):
-    from starmart.streaming.star_refresh import StarRefresh
     plays = spark.range(0, 1200, 1, 600).selectExpr(
         "cast(null as string) artist", "'s' song", "1.0D length", "'NextSong' page", "id ts", "'7' userId", "id sessionId", "0L itemInSession",
         "'free' level", "'A' firstName", "'B' lastName", "'F' gender", "'L' location", "'a' userAgent",
@@ -177,3 +176,19 @@ def test_travel_refresh_equals_the_batch_tables(spark, scratch):
     refresh.write_batch(october, 0)
     assert matches()
     assert refresh.quality_report().groupBy("batch_id").count().where("count = 9").count() == 2
+
+
+def _many_plays(spark):
+    """Plays made up for the test: 300 listeners on two days, read by six tasks."""
+    return spark.range(0, 600, 1, 6).selectExpr(
+        "cast(null as string) artist", "'s' song", "1.0D length", "'NextSong' page", f"{T0} + id % 2 * {DAY} + id ts", "cast(id div 2 as string) userId",
+        "id sessionId", "0L itemInSession", "'free' level", "'A' firstName", "'B' lastName", "'F' gender", "'L' location", "'a' userAgent",
+        "'Logged In' auth", "'PUT' method", "1.0D registration", "200L status")
+
+
+def test_hourly_plays_write_few_files_per_day(spark, scratch):
+    job = HourlyPlays(spark, scratch)
+    job.process(_many_plays(spark), 0)
+    assert [(r.plays, r.listeners) for r in job.result().collect()] == [(300, 300)] * 2
+    for table in (job.contributions.root, job.result_path):
+        assert spark.read.parquet(table).select(F.input_file_name()).distinct().count() == 2
