@@ -192,3 +192,18 @@ def test_hourly_plays_write_few_files_per_day(spark, scratch):
     assert [(r.plays, r.listeners) for r in job.result().collect()] == [(300, 300)] * 2
     for table in (job.contributions.root, job.result_path):
         assert spark.read.parquet(table).select(F.input_file_name()).distinct().count() == 2
+
+
+def test_star_refresh_numbers_plays_where_they_were_matched(spark, scratch, monkeypatch):
+    catalog = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in (("source_file", "string"), *music.CATALOG_TYPES.items())))
+    star = StarRefresh(spark, scratch)
+    star.write_static(catalog)
+    plays = _many_plays(spark)
+
+    def moved(*_):
+        raise AssertionError("plays were shuffled again to number them")
+    monkeypatch.setattr(type(plays), "repartitionByRange", moved)
+    star.process(plays, 0)
+    star.process(plays, 1)
+    ids = sorted(r.songplay_id for r in star.tables()["songplays"].collect())
+    assert ids == [*range(600), *range(1 << 40, (1 << 40) + 600)]
